@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-member metadata (one row per delivered CSV member) is broadcast when it
+# has at most this many rows; beyond it the join shuffles both sides and
+# adaptive execution splits skewed partitions.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has been counted and is small enough.
+
+    The count reads only the columns needed to evaluate ``df``'s filters, so
+    for metadata derived from a large table (for example the header line of
+    each member) it is a cheap, pruned scan. Above the bound the plain frame
+    is returned and Spark plans a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
