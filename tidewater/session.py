@@ -41,19 +41,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
+    """The cluster's shared scratch folder.
 
-    Jobs that must write intermediate data (extracted members, checkpoints,
-    staged exports) put it below this folder so every executor sees it and a
-    lost executor does not lose it. Raises if the setting is absent; callers
-    that run standalone (tests, tools) set it first with
-    :func:`ensure_checkpoint_dir`.
+    Jobs that must write intermediate data (checkpoints, staged exports,
+    run folders) put it below ``spark.checkpoint.dir`` so every executor
+    sees it and a lost executor does not lose it. When the session names no
+    checkpoint folder, a folder below the SQL warehouse (where the cluster's
+    tables live) is used and registered as the checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_scratch")
     return path.rstrip("/")
 
 
