@@ -224,3 +224,29 @@ KEEP_EXPOSURE = ["applicationId", "requests.borrowerUnits.borrowerUnitExposure",
 KEEP_PROFILES = [f"{BP}.businessPartnerNumber", f"{BP}.bureauDisclosure.bureauScore"]
 KEEP_FEATURES = [f"{BP}.bureauDisclosure.bureauScore", f"{BP}.monthsWithArrears",
                  f"{BP}.arrearsLiabilityRatio", f"{BP}.proposalAndContracts"]
+
+
+# Fields that carry personal data: partner names, bureau names and contract IBANs.
+PARTNER_PII = ["firstName", "lastName", "bureauDisclosure.bureauFirstName", "bureauDisclosure.bureauLastName"]
+CONTRACT_PII = ["proposalAndContracts.contract.iban"]
+PII_PATHS = [f"{BP}.{f}" for f in PARTNER_PII + CONTRACT_PII]
+
+
+def pii_occurrences(parsed: DataFrame) -> DataFrame:
+    """Every non-NULL personal-data value: path, field_path, position, original."""
+    p = explode_partners(parsed)
+    pos3 = F.concat_ws(".", "request_pos", "unit_pos", "partner_pos")
+    parts = [
+        p.select("path", F.lit(f"{BP}.{f}").alias("field_path"), pos3.alias("position"),
+                 F.col(f"partner.{f}").alias("original"))
+        for f in PARTNER_PII
+    ]
+    c = p.select("*", F.posexplode(F.col("partner.proposalAndContracts")).alias("proposal_pos", "pac"))
+    parts.append(c.select("path", F.lit(f"{BP}.proposalAndContracts.contract.iban").alias("field_path"),
+                          F.concat_ws(".", "request_pos", "unit_pos", "partner_pos", "proposal_pos")
+                          .alias("position"),
+                          F.col("pac.contract.iban").alias("original")))
+    out = parts[0]
+    for q in parts[1:]:
+        out = out.unionByName(q)
+    return out.where(F.col("original").isNotNull())

@@ -89,3 +89,36 @@ def run_request_exposure_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def run_partner_profiles(spark: SparkSession, d: str) -> DataFrame:
     return R.partner_profiles(_parsed(spark, d, R.KEEP_PROFILES))
+
+
+def run_related_contract_families(spark: SparkSession, d: str) -> DataFrame:
+    from tidewater.operators.graph import families
+    return families(spark, R.contract_links(_parsed(spark, d, [f"{R.BP}.proposalAndContracts.contract"])))
+
+
+def run_credit_decision_model(spark: SparkSession, d: str) -> DataFrame:
+    from tidewater.operators.model import credit_decision_model
+    docs = table(spark, d, "request_docs")
+    parsed = R.parse_documents(docs, request_schema(spark, d), keep=R.KEEP_FEATURES)
+    feats = R.decision_features(parsed).join(docs.select("path", "doc_id"), "path")
+    return credit_decision_model(feats, F.col("doc_id") % 2 == 0)
+
+
+def pseudonym_key() -> bytes:
+    """The pseudonym key: ``TIDEWATER_PSEUDONYM_KEY`` when set, else a fresh key for this run."""
+    import os
+    value = os.environ.get("TIDEWATER_PSEUDONYM_KEY")
+    return value.encode("utf-8") if value else os.urandom(32)
+
+
+def run_pseudonymize_credit_requests(spark: SparkSession, d: str, key: bytes | None = None,
+                                     out_dir: str | None = None) -> DataFrame:
+    from tidewater.functions.pseudonyms import pseudonym_column, pseudonymize_documents
+    from tidewater.session import new_work_dir
+    key = key or pseudonym_key()
+    parsed = R.parse_documents(table(spark, d, "request_docs"), request_schema(spark, d))
+    ok = parsed.where(~F.col("is_corrupt")).select("path", "doc")
+    out_dir = out_dir or new_work_dir(spark, "pseudonymized-requests")
+    pseudonymize_documents(ok, "doc", R.PII_PATHS, key).write.mode("overwrite").parquet(out_dir)
+    occ = R.pii_occurrences(parsed)
+    return occ.withColumn("pseudonym", pseudonym_column(F.col("original"), key))

@@ -49,19 +49,23 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder, a folder below the SQL warehouse (where the cluster's
     tables live) is used and registered as the checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_scratch")
-    return path.rstrip("/")
+        path = f"{warehouse.rstrip('/')}/_scratch"
+    return ensure_checkpoint_dir(spark, path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's ``spark.checkpoint.dir``; set ``fallback`` only when unset."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         current = fallback
+        try:
+            spark.conf.set("spark.checkpoint.dir", fallback)
+        except Exception:
+            # Core settings may be read-only at runtime; the context setting below suffices.
+            pass
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
