@@ -169,3 +169,18 @@ def stamp_lineage(lines: DataFrame, contracts_df: DataFrame, chosen: DataFrame,
 def conform_member_rows(lines: DataFrame, contract: Contract, fill: str | None = "Null") -> DataFrame:
     """One contract table's delivered rows in its columns: extra dropped, missing filled."""
     return conformed_rows(lines, contract, fill)
+
+
+# Reference SQL (DuckDB dialect) stating what the member reports return.
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT archive, member, regexp_replace(text, '\\r$', '') AS text, count(*) AS copies,
+       min(line_no) AS first_line_no
+FROM member_lines WHERE line_no > 1 GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+ROUTE_MEMBERS_SQL = """
+WITH m AS (SELECT archive, member, count(*) AS n_lines FROM member_lines GROUP BY 1, 2),
+k AS (SELECT DISTINCT member, table_name FROM member_contracts)
+SELECT m.archive, m.member, k.table_name,
+       starts_with(m.member, '/') OR regexp_matches(m.member, '(^|/)\\.\\.(/|$)') AS unsafe, m.n_lines
+FROM m LEFT JOIN k USING (member)"""

@@ -219,3 +219,102 @@ def run_ledger_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_query_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_landing_summary(spark, _landing(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the delivery reports return; the tests compare the Spark jobs with it.
+
+_CLASSIFIED_CTE = """
+t AS (
+  SELECT path, name, string_split(name, '_') AS tok,
+         CASE WHEN contains(name, 'POS_CONTRIBUTION_TB') THEN 'POS_CONTRIBUTION_TB'
+              WHEN contains(name, 'ALM') THEN 'ALM'
+              WHEN contains(name, 'IMP') THEN 'IMP'
+              WHEN contains(name, 'CREDIT') THEN 'CREDIT' END AS feed
+  FROM landing_files),
+r AS (SELECT *, CASE WHEN feed = 'POS_CONTRIBUTION_TB' THEN 5 ELSE 3 END AS di FROM t),
+s AS (
+  SELECT path, name, tok[1] AS sender, feed,
+         CASE WHEN feed IS NOT NULL THEN tok[di] END AS batch_date,
+         CASE WHEN feed IS NOT NULL THEN split_part(tok[di + 1], '.', 1) END AS time_token,
+         tok[di + 1] IS NOT NULL AS has_time
+  FROM r),
+c AS (
+  SELECT path, name, sender, feed, batch_date, time_token,
+         CASE WHEN feed IS NULL THEN 'unrelated'
+              WHEN NOT ends_with(name, '.zip') OR NOT has_time
+                   OR NOT coalesce(regexp_full_match(batch_date, '[0-9]{8}'), false)
+                   OR try_strptime(batch_date, '%Y%m%d') IS NULL
+                   OR NOT coalesce(regexp_full_match(time_token, '[0-9]{9}'), false) THEN 'malformed'
+              ELSE 'ok' END AS status
+  FROM s),
+cand AS (SELECT * FROM c WHERE status = 'ok' AND name NOT IN (SELECT name FROM ingest_ledger)),
+full_batches AS (SELECT sender, batch_date FROM cand GROUP BY 1, 2 HAVING count(DISTINCT feed) = 4),
+gate AS (
+  SELECT sender, batch_date, feed, name,
+         row_number() OVER (PARTITION BY sender, batch_date, feed ORDER BY time_token DESC, name DESC) = 1
+           AS chosen
+  FROM cand JOIN full_batches USING (sender, batch_date))
+"""
+
+CLASSIFY_DELIVERIES_SQL = f"WITH {_CLASSIFIED_CTE} SELECT * FROM c"
+
+DELIVERY_TIMESTAMPS_SQL = f"""WITH {_CLASSIFIED_CTE}
+SELECT path, feed, batch_date,
+       CASE WHEN CAST(substr(time_token, 1, 2) AS INT) <= 23 AND CAST(substr(time_token, 3, 2) AS INT) <= 59
+                 AND CAST(substr(time_token, 5, 2) AS INT) <= 59
+            THEN strftime(strptime(batch_date, '%Y%m%d'), '%Y-%m-%d') || 'T' || substr(time_token, 1, 2) || ':'
+                 || substr(time_token, 3, 2) || ':' || substr(time_token, 5, 2) || '.'
+                 || substr(time_token, 7, 3) || '000' END AS filecreationts
+FROM c WHERE status = 'ok'"""
+
+GROUP_DELIVERIES_SQL = f"""WITH {_CLASSIFIED_CTE}
+SELECT sender, batch_date, string_agg(name, '|' ORDER BY name) AS names, CAST(count(*) AS INT) AS n_files,
+       string_agg(DISTINCT feed, ',' ORDER BY feed) AS feeds
+FROM c WHERE status = 'ok' GROUP BY 1, 2"""
+
+COMPLETE_BATCHES_SQL = f"WITH {_CLASSIFIED_CTE} SELECT sender, batch_date, feed, name, chosen FROM gate"
+
+PENDING_DELIVERIES_SQL = """
+SELECT path, name, modified_at FROM landing_files WHERE name NOT IN (SELECT name FROM ingest_ledger)"""
+
+PAIR_DELIVERIES_SQL = f"""WITH {_CLASSIFIED_CTE},
+rk AS (SELECT *, row_number() OVER (PARTITION BY sender, batch_date, feed ORDER BY time_token, name) AS k
+       FROM cand WHERE feed IN ('ALM', 'POS_CONTRIBUTION_TB'))
+SELECT a.sender, a.batch_date, CAST(a.k AS INT) AS pair_rank, a.name AS alm_name, p.name AS pos_name
+FROM rk a JOIN rk p ON a.sender = p.sender AND a.batch_date = p.batch_date AND a.k = p.k
+WHERE a.feed = 'ALM' AND p.feed = 'POS_CONTRIBUTION_TB'"""
+
+DELIVERY_STATUS_REPORT_SQL = f"""WITH {_CLASSIFIED_CTE},
+present AS (SELECT sender, batch_date, list(DISTINCT feed) AS feeds FROM cand GROUP BY 1, 2),
+st AS (
+  SELECT c.path, c.name, p.feeds,
+         CASE WHEN c.status <> 'ok' THEN c.status
+              WHEN c.name IN (SELECT name FROM ingest_ledger) THEN 'loaded'
+              WHEN g.chosen THEN 'ready'
+              WHEN g.chosen IS NOT NULL THEN 'superseded'
+              ELSE 'waiting' END AS status
+  FROM c LEFT JOIN gate g ON g.name = c.name
+  LEFT JOIN present p ON p.sender = c.sender AND p.batch_date = c.batch_date)
+SELECT path, name, status,
+       CASE WHEN status = 'waiting' THEN array_to_string(
+            list_filter(['ALM', 'CREDIT', 'IMP', 'POS_CONTRIBUTION_TB'],
+                        lambda f: NOT list_contains(coalesce(feeds, []), f)), ',') END AS missing_feeds
+FROM st"""
+
+SENDER_FEED_GAPS_SQL = f"""WITH {_CLASSIFIED_CTE},
+ok AS (SELECT DISTINCT sender, batch_date FROM c WHERE status = 'ok'),
+f AS (SELECT unnest(['POS_CONTRIBUTION_TB', 'ALM', 'IMP', 'CREDIT']) AS feed)
+SELECT ok.sender, ok.batch_date, f.feed FROM ok CROSS JOIN f
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.status = 'ok' AND c.sender = ok.sender
+                  AND c.batch_date = ok.batch_date AND c.feed = f.feed)"""
+
+LEDGER_DOUBLE_LOADS_SQL = """
+SELECT name, count(*) AS n_loads, count(DISTINCT batch_id) AS n_batches,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM ingest_ledger GROUP BY name HAVING count(*) >= 2"""
+
+MONTHLY_LANDING_SUMMARY_SQL = """
+SELECT strftime(modified_at, '%Y-%m') AS month, count(*) AS n_files,
+       count(*) FILTER (WHERE name IN (SELECT name FROM ingest_ledger)) AS n_loaded
+FROM landing_files GROUP BY 1"""

@@ -124,3 +124,68 @@ def collapse_runs(values: DataFrame) -> DataFrame:
         F.min("exedate").alias("first_exedate"),
         F.max("exedate").alias("last_exedate"),
     ).select(*POSITION_KEY, "run_no", "status", "run_length", "first_exedate", "last_exedate")
+
+
+# Reference SQL (DuckDB dialect) stating what the report-table jobs return.
+
+_LATEST_DATES_BODY = """
+SELECT 'pl_report' AS table_name, max(exedate) AS latest_exedate,
+       strftime(max(exedate), '%Y%m%d') AS latest_day FROM pl_report
+UNION ALL
+SELECT 'bp_value_report', max(exedate), strftime(max(exedate), '%Y%m%d') FROM bp_value_report"""
+
+LATEST_DATES_SQL = _LATEST_DATES_BODY
+
+SNAPSHOTS_ALIGNED_SQL = f"""WITH l AS ({_LATEST_DATES_BODY})
+SELECT count(latest_day) = count(*) AND count(DISTINCT latest_day) = 1 AS aligned,
+       CASE WHEN count(latest_day) = count(*) AND count(DISTINCT latest_day) = 1 THEN min(latest_day) END AS day,
+       CAST(count(*) AS INT) AS n_tables
+FROM l"""
+
+LATEST_SNAPSHOT_ROWS_SQL = """
+SELECT * FROM bp_value_report WHERE exedate = (SELECT max(exedate) FROM bp_value_report)"""
+
+PL_RUN_HISTORY_SQL = """
+WITH r AS (
+  SELECT exedate, count(*) AS n_rows, count(DISTINCT portfolio_name) AS n_portfolios,
+         sum(pl_item_amt) AS total_amt
+  FROM pl_report WHERE exedate IS NOT NULL GROUP BY exedate)
+SELECT r.*, NOT EXISTS (SELECT 1 FROM r r2 WHERE CAST(r2.exedate AS DATE) = CAST(r.exedate AS DATE)
+                        AND r2.exedate > r.exedate) AS is_latest_of_day
+FROM r"""
+
+CURRENT_POSITION_VALUES_SQL = """
+WITH v AS (SELECT * FROM bp_value_report WHERE exedate IS NOT NULL AND position_id IS NOT NULL),
+m AS (SELECT bp_number, position_id, value_type, max(exedate) AS as_of FROM v GROUP BY ALL)
+SELECT m.bp_number, m.position_id, m.value_type, max(v.value_amt) AS value_amt,
+       max(v.currency_id) AS currency_id, min(v.status) AS status, m.as_of
+FROM m JOIN v ON v.bp_number = m.bp_number AND v.position_id = m.position_id
+             AND v.value_type = m.value_type AND v.exedate = m.as_of
+GROUP BY m.bp_number, m.position_id, m.value_type, m.as_of"""
+
+COLLAPSE_RUNS_SQL = """
+WITH d AS (
+  SELECT bp_number, position_id, value_type, exedate, min(status) AS status
+  FROM bp_value_report WHERE exedate IS NOT NULL AND position_id IS NOT NULL GROUP BY ALL),
+f AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND (lag(status) OVER w IS NOT DISTINCT FROM status)
+                 THEN 0 ELSE 1 END AS chg
+  FROM d WINDOW w AS (PARTITION BY bp_number, position_id, value_type ORDER BY exedate)),
+n AS (
+  SELECT *, CAST(sum(chg) OVER (PARTITION BY bp_number, position_id, value_type ORDER BY exedate
+                                ROWS UNBOUNDED PRECEDING) AS INT) AS run_no
+  FROM f)
+SELECT bp_number, position_id, value_type, run_no, any_value(status) AS status, count(*) AS run_length,
+       min(exedate) AS first_exedate, max(exedate) AS last_exedate
+FROM n GROUP BY bp_number, position_id, value_type, run_no"""
+
+RENAME_COLUMNS_SQL = """
+SELECT exedate AS run_ts, portfolio_name AS portfolio, pl_item_name AS item,
+       param_sce_composition_name AS scenario, gain_loss_id AS gain_loss, pl_item_amt AS amount,
+       currency_id AS currency
+FROM pl_report"""
+
+ROW_COUNT_AUDIT_SQL = """
+SELECT count(*) AS row_count, 'pl_report' AS table_name FROM pl_report
+UNION ALL SELECT count(*), 'bp_value_report' FROM bp_value_report
+UNION ALL SELECT count(*), 'ingest_ledger' FROM ingest_ledger"""
