@@ -38,10 +38,7 @@ def load_contracts(contract_rows: DataFrame) -> dict[str, Contract]:
     tables), so they are collected to the driver to build projections.
     Repeated rows count once.
     """
-    rows = (
-        contract_rows.select("member", "table_name", "feed", "position", "column_name")
-        .distinct().collect()
-    )
+    rows = set(contract_rows.select("member", "table_name", "feed", "position", "column_name").collect())
     by_table: dict[str, dict] = {}
     for r in rows:
         entry = by_table.setdefault(r.table_name, {"member": r.member, "feed": r.feed, "cols": {}})
