@@ -121,6 +121,46 @@ def conformed_rows(lines: DataFrame, contract: Contract, fill: str | None = "Nul
         "archive", "member", "line_no", *carry, *conformed_select(contract, fill))
 
 
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Compute a small metadata frame once and keep it as a local frame when under ``max_rows``.
+
+    Under the bound the rows come to the driver once and return as a local
+    relation with exact size statistics, so every later join broadcasts it
+    without recomputing it. Above the bound the frame is checkpointed into
+    the shared checkpoint folder and joined with a shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.checkpoint()
+
+
+def layouts_for(lines: DataFrame, contracts_df: DataFrame, archives: DataFrame | None = None,
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per member with a contract: table_name and the header position of each contract column.
+
+    One frame for all contracts, computed once (see :func:`materialize_small`);
+    ``archives`` restricts it to some deliveries and adds their columns.
+    """
+    heads = member_headers(lines.join(F.broadcast(contracts_df.select("member")), "member", "left_semi"))
+    lay = heads.join(F.broadcast(contracts_df), "member", "inner").select(
+        "archive", "member", "table_name",
+        F.transform("columns", lambda c: F.array_position(_lower_all(F.col("header")), F.lower(c)).cast("int"))
+        .alias("positions"))
+    if archives is not None:
+        lay = lay.join(archives, "archive", "inner")
+    return materialize_small(lay, max_rows)
+
+
+def conform_with_layout(lines: DataFrame, layout: DataFrame, contract: Contract, fill: str | None = "Null",
+                        carry: list[str] | None = None) -> DataFrame:
+    """Rows of one contract's members conformed through a precomputed layout."""
+    mine = lines.where(F.col("member") == contract.member)
+    lay = layout.where(F.col("table_name") == contract.table_name).drop("table_name")
+    return data_lines(mine).join(lay, MEMBER_KEY, "inner").select(
+        "archive", "member", "line_no", *(carry or []), *conformed_select(contract, fill))
+
+
 def member_layouts(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
     """Per delivered member with a contract: table, header, contract columns.
 
