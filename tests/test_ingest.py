@@ -7,7 +7,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.plans import ingest
 from tidewater.sources.landing import read_zip_members
@@ -99,4 +98,3 @@ def test_pairs_load_and_compact(spark, landing, workdir):
     got = {(r.batch_date, r.pair_rank, r.table_name): r.n_rows for r in out.collect()}
     assert got == {("20220506", 1, "pl"): 2, ("20220506", 1, "pos"): 0}
     assert spark.table("pairs_test.pl").count() == 2
-    assert F is not None

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.jsonschema import SchemaContractError, leaf_paths, prune, spark_schema
@@ -86,4 +85,3 @@ def test_request_contract_tables(spark, sf001):
     assert drift <= {"added", "removed", "retyped"}
     counts = run_request_schema_drift(spark, sf001).groupBy("change").count().collect()
     assert {r.change: r["count"] for r in counts} == {"added": 10, "removed": 7}
-    assert F is not None

@@ -16,7 +16,6 @@ import shutil
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.snapshots import latest_dates, rows_of_run
 from tidewater.session import local_path
@@ -59,13 +58,3 @@ def export_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
         [(t, day, n, bundle_name) for t, n in counts.items()], EXPORT_SCHEMA)
     member_rows = spark.createDataFrame([(m.bundle, m.member, m.n_lines) for m in lines], BUNDLE_SCHEMA)
     return summary, member_rows
-
-
-def gate_is_open(frames: Mapping[str, DataFrame], date_col: str = "exedate") -> bool:
-    """True when every table has a latest run and all fall on one day."""
-    days = {r.latest_day for r in latest_dates(frames, date_col).collect()}
-    return bool(days) and None not in days and len(days) == 1
-
-
-def rows_as_text(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

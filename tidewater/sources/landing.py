@@ -14,7 +14,6 @@ visible to executors as a file system path (local or mounted storage).
 
 from __future__ import annotations
 
-import os
 import posixpath
 import zipfile
 from collections.abc import Iterator
@@ -88,13 +87,3 @@ def read_zip_members(archives: DataFrame) -> DataFrame:
     n = max(1, archives.count())
     spread = archives.select("name", "path").repartition(n, "path")
     return spread.mapInPandas(_member_lines, LINES_SCHEMA)
-
-
-def archive_members(path: str) -> list[str]:
-    """Member names of one archive (for checks and reports)."""
-    with zipfile.ZipFile(local_path(path)) as zf:
-        return [i.filename for i in zf.infolist() if not i.is_dir()]
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
