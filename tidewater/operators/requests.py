@@ -250,3 +250,24 @@ def pii_occurrences(parsed: DataFrame) -> DataFrame:
     for q in parts[1:]:
         out = out.unionByName(q)
     return out.where(F.col("original").isNotNull())
+
+
+# Reference SQL (DuckDB dialect, request_docs as a view) for the document walks,
+# composed from the .sql files beside this module.
+
+def _request_sql(name: str) -> str:
+    import os
+    folder = os.path.join(os.path.dirname(__file__), "sql")
+
+    def read(n: str) -> str:
+        with open(os.path.join(folder, n), encoding="utf-8") as fh:
+            return fh.read()
+
+    partners = "\n".join(line for line in read("request_partners.sql").splitlines() if not line.startswith("--"))
+    return read(name).replace("{request_partners}", partners)
+
+
+EXPLODE_REQUESTS_SQL = _request_sql("explode_requests.sql")
+FLATTEN_CONTRACTS_SQL = _request_sql("flatten_contracts.sql")
+EXTRACT_FIRST_IBAN_SQL = _request_sql("extract_first_iban.sql")
+BUREAU_CRITERIA_FLAT_SQL = _request_sql("bureau_criteria_flat.sql")
