@@ -7,7 +7,7 @@ two tokens further right.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The four delivery feeds, in the order in which a name is tested for them:
@@ -23,56 +23,46 @@ FEED_TOKENS = {
 }
 
 
-def feed_of(name: Column, feeds: tuple[str, ...] = FEEDS) -> Column:
-    """First feed contained in the name, else NULL."""
-    expr = F.lit(None).cast("string")
-    for feed in reversed(feeds):
-        expr = F.when(name.contains(feed), F.lit(feed)).otherwise(expr)
-    return expr
-
-
-def _token(name: Column, index: Column) -> Column:
-    return F.get(F.split(name, "_"), index)
-
-
-def date_index(feed: Column) -> Column:
-    """Position of the date token for a feed column."""
-    expr = F.lit(None).cast("int")
-    for feed_name, (d, _) in FEED_TOKENS.items():
-        expr = F.when(feed == feed_name, F.lit(d)).otherwise(expr)
-    return expr
-
-
-def classify_columns(name: Column) -> dict[str, Column]:
-    """Columns sender, feed, batch_date, time_token and status for a name.
+def classify(df: DataFrame, name_col: str = "name") -> DataFrame:
+    """Add sender, feed, batch_date, time_token and status for the names in ``name_col``.
 
     status is ``unrelated`` when no feed is found, ``malformed`` when the name
     does not end in ``.zip``, a token is missing, the date is not a calendar
     date written ``yyyyMMdd`` or the time is not exactly nine digits, else
     ``ok``. Unrelated names get no date or time; malformed ones keep what
     could be read.
+
+    The work is staged in successive projections (tokens and feed first,
+    then the token positions, then the checks), so every intermediate value
+    is computed once per row instead of being inlined into each column that
+    uses it.
     """
-    feed = feed_of(name)
-    d_idx = date_index(feed)
-    raw_date = _token(name, d_idx)
-    raw_time = _token(name, d_idx + 1)
-    time_token = F.split_part(raw_time, F.lit("."), F.lit(1))
+    name = F.col(name_col)
+    feed = F.coalesce(*[F.when(name.contains(f), F.lit(f)) for f in FEEDS])
+    idx = F.coalesce(*[F.when(F.col("feed") == f, F.lit(FEED_TOKENS[f][0])) for f in FEEDS])
+    staged = (
+        df.withColumns({"_tok": F.split(name, "_"), "feed": feed})
+        .withColumn("_di", idx)
+        .withColumns({"_raw_date": F.get(F.col("_tok"), F.col("_di")),
+                      "_raw_time": F.get(F.col("_tok"), F.col("_di") + 1)})
+        .withColumn("_time", F.split_part(F.col("_raw_time"), F.lit("."), F.lit(1)))
+    )
+    raw_date, raw_time, time_token = F.col("_raw_date"), F.col("_raw_time"), F.col("_time")
     valid_date = raw_date.rlike(r"^[0-9]{8}$") & F.try_to_date(raw_date, "yyyyMMdd").isNotNull()
     valid_time = time_token.rlike(r"^[0-9]{9}$")
     status = (
-        F.when(feed.isNull(), F.lit("unrelated"))
+        F.when(F.col("feed").isNull(), F.lit("unrelated"))
         .when(~name.endswith(".zip"), F.lit("malformed"))
         .when(raw_date.isNull() | raw_time.isNull(), F.lit("malformed"))
         .when(~valid_date | ~valid_time, F.lit("malformed"))
         .otherwise(F.lit("ok"))
     )
-    return {
-        "sender": _token(name, F.lit(0)),
-        "feed": feed,
-        "batch_date": F.when(feed.isNotNull(), raw_date),
-        "time_token": F.when(feed.isNotNull() & raw_time.isNotNull(), time_token),
+    return staged.withColumns({
+        "sender": F.get(F.col("_tok"), 0),
+        "batch_date": F.when(F.col("feed").isNotNull(), raw_date),
+        "time_token": F.when(F.col("feed").isNotNull() & raw_time.isNotNull(), time_token),
         "status": status,
-    }
+    }).drop("_tok", "_di", "_raw_date", "_raw_time", "_time")
 
 
 def file_creation_ts(batch_date: Column, time_token: Column) -> Column:

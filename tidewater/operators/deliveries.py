@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.names import FEEDS, classify_columns, file_creation_ts
+from tidewater.functions.names import FEEDS, classify, file_creation_ts
 from tidewater.session import table
 
 
 def classify_deliveries(landing: DataFrame) -> DataFrame:
     """One row per landing file: path, name, sender, feed, batch_date, time_token, status."""
-    cols = classify_columns(F.col("name"))
-    return landing.select("path", "name", *[c.alias(k) for k, c in cols.items()])
+    return classify(landing.select("path", "name")).select(
+        "path", "name", "sender", "feed", "batch_date", "time_token", "status")
 
 
 def delivery_timestamps(classified: DataFrame) -> DataFrame:

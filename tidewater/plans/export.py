@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def export_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
     bundle_name = f"{prefix}_{day}.zip"
     root = local_path(out_dir)
     os.makedirs(root, exist_ok=True)
-    staging = os.path.join(root, f"_staging_{day}")
+    staging = os.path.join(root, f"_staging_{day}_{uuid.uuid4().hex[:8]}")
     members: dict[str, str] = {}
     counts: dict[str, int] = {}
     for r in latest:
@@ -50,7 +51,7 @@ def export_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
         part_dir = os.path.join(staging, r.table_name)
         write_quoted_parts(rows, part_dir)
         members[f"{r.table_name}.csv"] = part_dir
-        counts[r.table_name] = spark.read.csv(part_dir, sep=";").count()
+        counts[r.table_name] = rows.count()
     lines = zip_bundle(spark, members, os.path.join(root, bundle_name)).collect()
     shutil.rmtree(staging)
     archive_earlier_bundles(root, archive_dir, prefix, keep=bundle_name)

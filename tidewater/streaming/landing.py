@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.functions.names import FEEDS, classify_columns
+from tidewater.functions.names import FEEDS, classify
 from tidewater.plans.ingest import _picks_frame, load_batches, read_ledger, stage_lines
 from tidewater.sources.members import Contract
 
@@ -73,8 +73,7 @@ def delivery_events(spark: SparkSession, landing_dir: str, ledger: DataFrame,
              .option("maxFileAge", "36500d").load(landing_dir)
              .select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
                      F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
-    cols = classify_columns(F.col("name"))
-    usable = (files.select("path", "name", "modified_at", *[c.alias(k) for k, c in cols.items()])
+    usable = (classify(files)
               .where(F.col("status") == "ok")
               .join(ledger.select("name").distinct(), "name", "left_anti"))
     return usable.groupBy("sender", "batch_date").applyInPandasWithState(
