@@ -2,9 +2,10 @@
 
 Listing uses Spark's ``binaryFile`` source without selecting the content
 column, so only file metadata is read (Spark skips empty and ``_``-prefixed
-files). Archives are opened on executors, one task per archive: members are
-streamed line by line out of the deflate stream, so a large member never
-sits in memory and no archive bytes pass through the driver. The result has
+files). Archives are opened on executors: first their member index, then
+one task per member streams it line by line out of its deflate stream, so a
+large member never sits in memory, the members of one archive are read in
+parallel and no archive bytes pass through the driver. The result has
 the shape of delivered member lines ``(archive, member, line_no, text)`` and
 feeds the same conforming code as lines kept in a table.
 
@@ -48,42 +49,65 @@ def is_unsafe_member(name: str) -> bool:
     return ".." in posixpath.normpath(n).split("/") or ".." in n.split("/")
 
 
-def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
+        rows = []
         for archive, path in zip(pdf["name"], pdf["path"]):
             try:
-                zf = zipfile.ZipFile(local_path(path))
+                with zipfile.ZipFile(local_path(path)) as zf:
+                    for info in zf.infolist():
+                        if not info.is_dir() and not is_unsafe_member(info.filename):
+                            rows.append((archive, path, info.filename, info.file_size))
             except (zipfile.BadZipFile, OSError):
-                # An empty or corrupt archive yields no members; the gate reports it.
+                # An empty or corrupt archive has no members; the gate reports it.
                 continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir() or is_unsafe_member(info.filename):
-                        continue
-                    rows, line_no = [], 0
-                    try:
-                        with zf.open(info) as fh:
-                            for raw in fh:
-                                line_no += 1
-                                if raw.endswith(b"\n"):
-                                    raw = raw[:-1]
-                                rows.append((archive, info.filename, line_no, raw.decode("utf-8", "replace")))
-                                if len(rows) >= BATCH_LINES:
-                                    yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
-                                    rows = []
-                    except (zipfile.BadZipFile, OSError, EOFError):
-                        rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size"])
+
+
+def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for archive, path, member in zip(pdf["archive"], pdf["path"], pdf["member"]):
+            rows, line_no = [], 0
+            try:
+                with zipfile.ZipFile(local_path(path)) as zf, zf.open(member) as fh:
+                    for raw in fh:
+                        line_no += 1
+                        if raw.endswith(b"\n"):
+                            raw = raw[:-1]
+                        rows.append((archive, member, line_no, raw.decode("utf-8", "replace")))
+                        if len(rows) >= BATCH_LINES:
+                            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
+                            rows = []
+            except (zipfile.BadZipFile, OSError, EOFError, KeyError):
+                rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
+
+
+def member_index(archives: DataFrame) -> DataFrame:
+    """Members of the given archives (``name``, ``path``): archive, path, member, file_size.
+
+    Only each archive's central directory is read. Members whose path is
+    absolute or contains ``..`` are left out, so they are never extracted.
+    """
+    return archives.select("name", "path").mapInPandas(
+        _member_index, "archive string, path string, member string, file_size bigint")
 
 
 def read_zip_members(archives: DataFrame) -> DataFrame:
     """Lines of every member of the given archives (columns ``name`` and ``path``).
 
-    One task per archive (the frame is spread so that each archive sits in
-    its own partition). Members whose path is absolute or contains ``..``
-    are never read. Line 1 of each member is its header.
+    Every member is a separate deflate stream, so members are read in
+    parallel: the member index is spread so that each (archive, member)
+    sits in its own partition, and one task streams one member line by
+    line. A large multi-member archive is therefore read by as many tasks
+    as it has members. Line 1 of each member is its header.
     """
-    n = max(1, archives.count())
-    spread = archives.select("name", "path").repartition(n, "path")
+    index = member_index(archives).collect()
+    spark = archives.sparkSession
+    if not index:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    frame = spark.createDataFrame(index, "archive string, path string, member string, file_size bigint")
+    spread = frame.repartition(len(index), "path", "member")
     return spread.mapInPandas(_member_lines, LINES_SCHEMA)
