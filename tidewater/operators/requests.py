@@ -271,3 +271,4 @@ EXPLODE_REQUESTS_SQL = _request_sql("explode_requests.sql")
 FLATTEN_CONTRACTS_SQL = _request_sql("flatten_contracts.sql")
 EXTRACT_FIRST_IBAN_SQL = _request_sql("extract_first_iban.sql")
 BUREAU_CRITERIA_FLAT_SQL = _request_sql("bureau_criteria_flat.sql")
+REQUEST_SUMMARY_SQL = _request_sql("request_summary.sql")
