@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidewater.session import local_path
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, text string"
+INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string"
 BATCH_LINES = 8192
 
 
@@ -49,6 +50,18 @@ def is_unsafe_member(name: str) -> bool:
     return ".." in posixpath.normpath(n).split("/") or ".." in n.split("/")
 
 
+def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
+    """Line 1 of a member (its header), reading only the start of its stream."""
+    try:
+        with zf.open(info) as fh:
+            raw = fh.readline()
+    except (zipfile.BadZipFile, OSError, EOFError):
+        return None
+    if not raw:
+        return None
+    return (raw[:-1] if raw.endswith(b"\n") else raw).decode("utf-8", "replace")
+
+
 def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
@@ -57,12 +70,12 @@ def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 with zipfile.ZipFile(local_path(path)) as zf:
                     for info in zf.infolist():
                         if not info.is_dir() and not is_unsafe_member(info.filename):
-                            rows.append((archive, path, info.filename, info.file_size))
+                            rows.append((archive, path, info.filename, info.file_size, _first_line(zf, info)))
             except (zipfile.BadZipFile, OSError):
                 # An empty or corrupt archive has no members; the gate reports it.
                 continue
         if rows:
-            yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size"])
+            yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size", "header"])
 
 
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,28 +99,30 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def member_index(archives: DataFrame) -> DataFrame:
-    """Members of the given archives (``name``, ``path``): archive, path, member, file_size.
+    """Members of the given archives (``name``, ``path``): archive, path, member, file_size, header.
 
-    Only each archive's central directory is read. Members whose path is
-    absolute or contains ``..`` are left out, so they are never extracted.
+    Reads each archive's central directory and the first line (header) of
+    each member only. Members whose path is absolute or contains ``..`` are
+    left out, so they are never extracted.
     """
     return archives.select("name", "path").mapInPandas(
-        _member_index, "archive string, path string, member string, file_size bigint")
+        _member_index, INDEX_SCHEMA)
 
 
-def read_zip_members(archives: DataFrame) -> DataFrame:
+def read_zip_members(archives: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Lines of every member of the given archives (columns ``name`` and ``path``).
 
     Every member is a separate deflate stream, so members are read in
     parallel: the member index is spread so that each (archive, member)
     sits in its own partition, and one task streams one member line by
     line. A large multi-member archive is therefore read by as many tasks
-    as it has members. Line 1 of each member is its header.
+    as it has members. Line 1 of each member is its header. ``index`` is a
+    :func:`member_index` result when the caller already has one.
     """
-    index = member_index(archives).collect()
     spark = archives.sparkSession
-    if not index:
+    rows = (index if index is not None else member_index(archives)).collect()
+    if not rows:
         return spark.createDataFrame([], LINES_SCHEMA)
-    frame = spark.createDataFrame(index, "archive string, path string, member string, file_size bigint")
-    spread = frame.repartition(len(index), "path", "member")
+    frame = spark.createDataFrame(rows, INDEX_SCHEMA)
+    spread = frame.repartition(len(rows), "path", "member")
     return spread.mapInPandas(_member_lines, LINES_SCHEMA)

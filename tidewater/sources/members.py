@@ -136,13 +136,17 @@ def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def layouts_for(lines: DataFrame, contracts_df: DataFrame, archives: DataFrame | None = None,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int = DEFAULT_BROADCAST_ROWS, headers: DataFrame | None = None) -> DataFrame:
     """Per member with a contract: table_name and the header position of each contract column.
 
     One frame for all contracts, computed once (see :func:`materialize_small`);
     ``archives`` restricts it to some deliveries and adds their columns.
+    ``headers`` (archive, member, text of line 1) - for example from the
+    archive index - spares the scan of the lines for their first line.
     """
-    heads = member_headers(lines.join(F.broadcast(contracts_df.select("member")), "member", "left_semi"))
+    source = headers if headers is not None else lines.where(F.col("line_no") == 1)
+    heads = source.join(F.broadcast(contracts_df.select("member")), "member", "left_semi").select(
+        "archive", "member", header_names(F.col("text")).alias("header"))
     lay = heads.join(F.broadcast(contracts_df), "member", "inner").select(
         "archive", "member", "table_name",
         F.transform("columns", lambda c: F.array_position(_lower_all(F.col("header")), F.lower(c)).cast("int"))

@@ -92,8 +92,8 @@ def _handle(spark: SparkSession, out_dir: str, contracts: dict[str, Contract], l
             return
         picks = _picks_frame(spark, [(f"{r.sender}_{r.batch_date}", r.sender, r.batch_date, r.feed, r.name,
                                       r.path, r.time_token) for r in loads])
-        lines = stage_lines(spark, picks.select("name", "path"))
-        counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts)
+        lines, headers = stage_lines(spark, picks.select("name", "path"))
+        counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts, headers=headers)
         (counts.groupBy("sender", "batch_date", "table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
          .write.mode("overwrite").parquet(f"{out_dir}/loaded/epoch={epoch}"))
         ledger_rows = [(r.name, f"{r.sender}_{r.batch_date}", load_ts) for r in loads]
