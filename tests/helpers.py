@@ -26,6 +26,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, bool):

@@ -273,3 +273,4 @@ EXTRACT_FIRST_IBAN_SQL = _request_sql("extract_first_iban.sql")
 BUREAU_CRITERIA_FLAT_SQL = _request_sql("bureau_criteria_flat.sql")
 REQUEST_SUMMARY_SQL = _request_sql("request_summary.sql")
 REQUEST_EXPOSURE_SUMMARY_SQL = _request_sql("request_exposure_summary.sql")
+PARTNER_PROFILES_SQL = _request_sql("partner_profiles.sql")

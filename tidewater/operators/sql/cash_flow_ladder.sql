@@ -11,8 +11,7 @@ v AS (
 p AS (
   SELECT sender, batch_date, pf,
          CASE WHEN regexp_full_match(trim(d), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-              THEN try_cast(make_date(CAST(split_part(trim(d), '-', 1) AS INT), CAST(split_part(trim(d), '-', 2) AS INT),
-                                      CAST(split_part(trim(d), '-', 3) AS INT)) AS DATE) END AS cf_date,
+              THEN CAST(try_strptime(trim(d), '%Y-%m-%d') AS DATE) END AS cf_date,
          CASE WHEN regexp_full_match(amt, '-?[0-9]+(\.[0-9]+)?') THEN CAST(amt AS DOUBLE) END AS a
   FROM v)
 SELECT sender, batch_date, pf AS portfolio_name, CAST(year(cf_date) AS INT) AS cf_year, sum(a) AS cf_total,
