@@ -4,20 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Per-member metadata (one row per delivered CSV member) is broadcast when it
-# has at most this many rows; beyond it the join shuffles both sides and
-# adaptive execution splits skewed partitions.
+# Per-member metadata (one row per delivered CSV member) is broadcast only when
+# its measured size - row count times an upper bound of the row width - stays
+# under this many bytes; above it the join shuffles both sides and adaptive
+# execution splits skewed partitions.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Width bounds used for the estimate: text values and array elements are
+# counted at this many bytes (headers and names are short), arrays at this
+# many elements (contracts and headers have tens of columns).
+_TEXT_BYTES = 64
+_ARRAY_ELEMENTS = 128
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has been counted and is small enough.
 
-    The count reads only the columns needed to evaluate ``df``'s filters, so
-    for metadata derived from a large table (for example the header line of
-    each member) it is a cheap, pruned scan. Above the bound the plain frame
-    is returned and Spark plans a shuffle join.
+def row_width(dtype: T.DataType) -> int:
+    """An upper estimate of the in-memory width of one value of ``dtype`` in bytes."""
+    if isinstance(dtype, T.StructType):
+        return 8 + sum(row_width(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return 16 + _ARRAY_ELEMENTS * row_width(dtype.elementType)
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return _TEXT_BYTES
+    return 8
+
+
+def max_rows_for(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> int:
+    """How many rows of ``df`` fit the broadcast budget."""
+    return max(1, min(max_rows, max_bytes // row_width(df.schema)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has been counted and fits the budget.
+
+    The count stops one row past the bound and reads only the columns needed
+    to evaluate ``df``'s filters, so for metadata derived from a large table
+    (for example the header line of each member) it is a cheap, pruned scan.
+    Above the bound the plain frame is returned and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = max_rows_for(df, max_bytes, max_rows)
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import csv_fields, header_names, strip_cr
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, max_rows_for
 
 MEMBER_KEY = ["archive", "member"]
 
@@ -124,13 +124,15 @@ def conformed_rows(lines: DataFrame, contract: Contract, fill: str | None = "Nul
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Compute a small metadata frame once and keep it as a local frame when under ``max_rows``.
 
-    Under the bound the rows come to the driver once and return as a local
-    relation with exact size statistics, so every later join broadcasts it
+    The bound is the smaller of ``max_rows`` and the rows that fit the
+    broadcast byte budget for this schema. Under it the rows come to the
+    driver once and return as a local relation with exact size statistics, so every later join broadcasts it
     without recomputing it. Above the bound the frame is checkpointed into
     the shared checkpoint folder and joined with a shuffle.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
+    bound = max_rows_for(df, max_rows=max_rows)
+    rows = df.limit(bound + 1).collect()
+    if len(rows) <= bound:
         return df.sparkSession.createDataFrame(rows, df.schema)
     return df.checkpoint()
 
