@@ -151,6 +151,28 @@ def sender_feed_gaps(classified: DataFrame, feeds: tuple[str, ...] = FEEDS) -> D
         "sender", "batch_date", F.explode(F.array_except(all_feeds, F.col("present"))).alias("feed"))
 
 
+def late_redeliveries(classified: DataFrame, landing: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """Usable deliveries that arrived after their batch already had every feed.
+
+    A batch becomes complete at the first moment each feed has arrived at
+    least once: the latest of the per-feed earliest arrivals. Deliveries of
+    the batch arriving after that moment are reported with their delay in
+    hours. Two small aggregations over the listing and one join; batches
+    that never complete give no rows.
+    """
+    usable = classified.where(F.col("status") == "ok").join(
+        landing.select("path", "modified_at"), "path", "inner")
+    first = usable.groupBy("sender", "batch_date", "feed").agg(F.min("modified_at").alias("first_at"))
+    complete = first.groupBy("sender", "batch_date").agg(
+        F.count("*").alias("n_feeds"), F.max("first_at").alias("complete_at")
+    ).where(F.col("n_feeds") == len(feeds)).drop("n_feeds")
+    late = usable.join(complete, ["sender", "batch_date"], "inner").where(F.col("modified_at") > F.col("complete_at"))
+    delay = (F.unix_micros(F.col("modified_at").cast("timestamp"))
+             - F.unix_micros(F.col("complete_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return late.select("sender", "batch_date", "feed", "name", "modified_at", "complete_at",
+                       F.round(delay, 3).alias("delay_hours"))
+
+
 def ledger_double_loads(ledger: DataFrame) -> DataFrame:
     """Names the ledger records more than once."""
     return (
@@ -225,6 +247,11 @@ def run_sender_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sender_feed_gaps(classify_deliveries(_landing(spark, tables_dir)))
 
 
+def run_late_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landing(spark, tables_dir)
+    return late_redeliveries(classify_deliveries(landing), landing)
+
+
 def run_ledger_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_double_loads(_ledger(spark, tables_dir))
 
@@ -330,3 +357,12 @@ MONTHLY_LANDING_SUMMARY_SQL = """
 SELECT strftime(modified_at, '%Y-%m') AS month, count(*) AS n_files,
        count(*) FILTER (WHERE name IN (SELECT name FROM ingest_ledger)) AS n_loaded
 FROM landing_files GROUP BY 1"""
+
+LATE_REDELIVERIES_SQL = f"""WITH {_CLASSIFIED_CTE},
+u AS (SELECT c.*, l.modified_at FROM c JOIN landing_files l USING (path) WHERE c.status = 'ok'),
+f AS (SELECT sender, batch_date, feed, min(modified_at) AS first_at FROM u GROUP BY 1, 2, 3),
+k AS (SELECT sender, batch_date, max(first_at) AS complete_at FROM f GROUP BY 1, 2 HAVING count(*) = 4)
+SELECT u.sender, u.batch_date, u.feed, u.name, u.modified_at, k.complete_at,
+       round(date_diff('microsecond', k.complete_at, u.modified_at) / 3600000000.0, 3) AS delay_hours
+FROM u JOIN k USING (sender, batch_date)
+WHERE u.modified_at > k.complete_at"""
