@@ -135,6 +135,27 @@ def quarantine_reasons(lines: DataFrame, contracts_df: DataFrame,
     return parsed.select("archive", "member", "line_no", "table_name", reason.alias("reason"))
 
 
+def split_quarantine(lines: DataFrame, contracts_df: DataFrame, quarantine_path: str, clean_path: str,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+    """Write quarantined lines (with their reason and text) and the clean lines to two tables.
+
+    The clean table keeps the member lines that pass every check (plus the
+    header lines), so loads read only clean rows; the quarantine table is
+    where operators look for the rest. Both are written in one pass each
+    over the reasons, partitioned by member (table).
+    """
+    reasons = quarantine_reasons(lines, contracts_df, max_broadcast_rows)
+    tagged = lines.join(reasons.select("archive", "member", "line_no", "reason"),
+                        ["archive", "member", "line_no"], "left")
+    (tagged.where(F.col("reason").isNotNull())
+     .select("archive", "member", "line_no", "reason", "text")
+     .write.mode("overwrite").partitionBy("member").parquet(quarantine_path))
+    (tagged.where(F.col("reason").isNull() & ((F.col("line_no") == 1) | (strip_cr(F.col("text")) != "")))
+     .join(F.broadcast(contracts_df.select("member")), "member", "left_semi")
+     .select("archive", "member", "line_no", "text")
+     .write.mode("overwrite").partitionBy("member").parquet(clean_path))
+
+
 def read_delimited_members(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
     """All cells of every contract member in long form, values as text."""
     return long_cells(lines, contracts_df)

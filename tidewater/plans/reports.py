@@ -42,7 +42,24 @@ def run_pl_run_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_current_position_values(spark: SparkSession, d: str) -> DataFrame:
-    return snapshots.current_position_values(table(spark, d, "bp_value_report"))
+    """Maintain the current position view by merging report runs as they arrive.
+
+    Runs up to the median run time form the first version of the view; the
+    later runs are merged into it by key, giving the same view as a
+    recomputation from all runs.
+    """
+    runs = table(spark, d, "bp_value_report")
+    times = sorted(r.exedate for r in runs.select("exedate").where(F.col("exedate").isNotNull())
+                   .distinct().collect())
+    if not times:
+        return snapshots.current_position_values(runs)
+    median = times[len(times) // 2]
+    root = new_work_dir(spark, "current-positions")
+    snapshots.current_position_values(runs.where(F.col("exedate") < F.lit(median))).write.parquet(f"{root}/v0")
+    first = spark.read.parquet(f"{root}/v0")
+    later = runs.where(F.col("exedate") >= F.lit(median))
+    snapshots.current_position_values(later, current=first).write.parquet(f"{root}/v1")
+    return spark.read.parquet(f"{root}/v1")
 
 
 def run_collapse_runs(spark: SparkSession, d: str) -> DataFrame:
