@@ -162,10 +162,7 @@ def late_redeliveries(classified: DataFrame, landing: DataFrame, feeds: tuple[st
     """
     usable = classified.where(F.col("status") == "ok").join(
         landing.select("path", "modified_at"), "path", "inner")
-    first = usable.groupBy("sender", "batch_date", "feed").agg(F.min("modified_at").alias("first_at"))
-    complete = first.groupBy("sender", "batch_date").agg(
-        F.count("*").alias("n_feeds"), F.max("first_at").alias("complete_at")
-    ).where(F.col("n_feeds") == len(feeds)).drop("n_feeds")
+    complete = batch_completion_times(classified, landing, feeds)
     late = usable.join(complete, ["sender", "batch_date"], "inner").where(F.col("modified_at") > F.col("complete_at"))
     delay = (F.unix_micros(F.col("modified_at").cast("timestamp"))
              - F.unix_micros(F.col("complete_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
@@ -173,6 +170,35 @@ def late_redeliveries(classified: DataFrame, landing: DataFrame, feeds: tuple[st
                        F.round(delay, 3).alias("delay_hours"))
 
 
+def batch_completion_times(classified: DataFrame, landing: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """When each (sender, batch_date) first had every feed: the latest per-feed first arrival."""
+    usable = classified.where(F.col("status") == "ok").join(
+        landing.select("path", "modified_at"), "path", "inner")
+    first = usable.groupBy("sender", "batch_date", "feed").agg(F.min("modified_at").alias("first_at"))
+    return first.groupBy("sender", "batch_date").agg(
+        F.count("*").alias("n_feeds"), F.max("first_at").alias("complete_at")
+    ).where(F.col("n_feeds") == len(feeds)).drop("n_feeds")
+
+
+def batch_load_latency(classified: DataFrame, landing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per loaded batch: when it became complete, when it was loaded, and the hours between.
+
+    Batches are taken from the load ledger (batch_id = sender_batchdate);
+    a batch whose deliveries never completed in the listing keeps NULL
+    completion and latency.
+    """
+    loads = ledger.groupBy("batch_id").agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+        F.count_distinct("loaded_at").alias("n_loads"))
+    complete = batch_completion_times(classified, landing).select(
+        F.concat_ws("_", "sender", "batch_date").alias("batch_id"), "complete_at")
+    hours = (F.unix_micros(F.col("first_loaded_at").cast("timestamp"))
+             - F.unix_micros(F.col("complete_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return loads.join(complete, "batch_id", "left").select(
+        "batch_id", "complete_at", "first_loaded_at", "last_loaded_at", "n_loads",
+        F.round(hours, 3).alias("hours_to_load"))
+
+
 def ledger_double_loads(ledger: DataFrame) -> DataFrame:
     """Names the ledger records more than once."""
     return (
@@ -252,6 +278,11 @@ def run_late_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_redeliveries(classify_deliveries(landing), landing)
 
 
+def run_batch_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landing(spark, tables_dir)
+    return batch_load_latency(classify_deliveries(landing), landing, _ledger(spark, tables_dir))
+
+
 def run_ledger_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_double_loads(_ledger(spark, tables_dir))
 
@@ -366,3 +397,14 @@ SELECT u.sender, u.batch_date, u.feed, u.name, u.modified_at, k.complete_at,
        round(date_diff('microsecond', k.complete_at, u.modified_at) / 3600000000.0, 3) AS delay_hours
 FROM u JOIN k USING (sender, batch_date)
 WHERE u.modified_at > k.complete_at"""
+
+BATCH_LOAD_LATENCY_SQL = f"""WITH {_CLASSIFIED_CTE},
+u AS (SELECT c.*, l.modified_at FROM c JOIN landing_files l USING (path) WHERE c.status = 'ok'),
+f AS (SELECT sender, batch_date, feed, min(modified_at) AS first_at FROM u GROUP BY 1, 2, 3),
+k AS (SELECT sender || '_' || batch_date AS batch_id, max(first_at) AS complete_at
+      FROM f GROUP BY sender, batch_date HAVING count(*) = 4),
+g AS (SELECT batch_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+             count(DISTINCT loaded_at) AS n_loads FROM ingest_ledger GROUP BY batch_id)
+SELECT g.batch_id, k.complete_at, g.first_loaded_at, g.last_loaded_at, g.n_loads,
+       round(date_diff('microsecond', k.complete_at, g.first_loaded_at) / 3600000000.0, 3) AS hours_to_load
+FROM g LEFT JOIN k USING (batch_id)"""
