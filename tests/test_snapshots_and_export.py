@@ -95,3 +95,12 @@ def test_collapse_runs(spark):
     got = [(r.run_no, r.status, r.run_length) for r in runs.collect()]
     assert got == [(1, "PERFORMING", 1), (2, "WATCHLIST", 1), (3, "DEFAULT", 1), (4, "PERFORMING", 1)]
     assert sum(r for _, _, r in got) == 4
+
+
+def test_export_file_format(spark, workdir):
+    from tidewater.sinks.files import export_quoted_csv
+    df = spark.createDataFrame([("a", None, "", 'say "hi"; ok', 15000000.0)],
+                               "a string, b string, c string, d string, e double")
+    path = export_quoted_csv(spark, df, os.path.join(workdir, "exp"), "t.csv")
+    assert os.listdir(os.path.join(workdir, "exp")) == ["t.csv"]
+    assert open(path, encoding="utf-8").read() == '"a";"";"";"say \\"hi\\"; ok";"1.5E7"\n'
