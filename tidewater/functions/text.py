@@ -99,3 +99,14 @@ def encode_runs(text: Column) -> Column:
     runs = F.regexp_extract_all(text, F.lit(r"(?s)(.)\1*+"), 0)
     coded = F.transform(runs, lambda r: F.concat(F.length(r).cast("string"), F.substring(r, 1, 1)))
     return F.array_join(coded, "")
+
+
+def _read_sql(name: str) -> str:
+    import os
+    with open(os.path.join(os.path.dirname(__file__), name), encoding="utf-8") as fh:
+        return fh.read()
+
+
+# Reference SQL (DuckDB dialect, member_lines as a view) for run-length codes of
+# every member line: runs are found as gaps in per-character positions.
+ENCODE_RUNS_SQL = _read_sql("encode_runs.sql")
