@@ -55,3 +55,12 @@ def test_compaction_keeps_rows_and_partitions(spark, workdir):
     assert stats["files_after"] <= stats["files_before"] and stats["files_after"] == 3
     assert {r.batch_id for r in spark.table("compact_test.hist").select("batch_id").distinct().collect()} == \
         {"b0", "b1", "b2"}
+
+
+def test_sized_conf_scales_with_input():
+    from tidewater.session import sized_conf
+    small = sized_conf(10 << 20, cores=8)
+    large = sized_conf(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)

@@ -85,3 +85,23 @@ def local_path(path: str) -> str:
         path = path[len("file:"):]
     from urllib.parse import unquote
     return os.path.normpath(unquote(path))
+
+
+def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    File splits and shuffle partitions aim at ``target_partition_bytes`` each,
+    so a task's share fits in executor memory and spills little; the shuffle
+    partition count is at least twice the core count (every core busy, with
+    slack for stragglers) and adaptive execution coalesces partitions that
+    turn out small and splits skewed ones.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
