@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.session import shared_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` has columns ``src`` and ``dst`` (either direction); ``nodes``
@@ -32,7 +31,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
     if nodes is not None:
         ids = ids.union(nodes.select("id"))
     labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         neighbour = (und.join(labels, und["src"] == labels["id"])
                      .select(F.col("dst").alias("id"), F.col("label")))
         best = labels.union(neighbour).groupBy("id").agg(F.min("label").alias("label"))
@@ -44,10 +44,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         old = labels.select("id", F.col("label").alias("old_label"))
         changed = (jumped.join(old, "id").where(F.col("label") != F.col("old_label")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))
 
 
