@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,6 +141,15 @@ def score_quality(frame: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of, "doc_id long, score double, predicted int")
 
 
+def quality_column(model: QualityModel, text: Column) -> Column:
+    """The score of a text column, for filters that keep a table's other columns; null counts as empty."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(model.score).astype("float64")
+
+    return score(text)
+
+
 def held_out(column: str, parts: int, part: int) -> Column:
     """Whether crc32 of the id as text leaves ``part`` when divided by ``parts``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts == part

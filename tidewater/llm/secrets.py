@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.common import keyed_texts, map_texts
 from tidewater.session import table
@@ -123,6 +125,15 @@ def mask_secrets(text: str, scope: int = SCOPE_CHARS, mask: str = "[credential]"
     return "".join([*pieces, text[done:]])
 
 
+def masked_column(text: Column, scope: int = SCOPE_CHARS) -> Column:
+    """A text column with its credentials masked; null stays null."""
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: mask_secrets(x, scope), na_action="ignore").astype(object)
+
+    return masked(text)
+
+
 def run_secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in all documents."""
     return scan_secrets(table(spark, sf_dir, "documents"))
