@@ -34,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # Tiles pair blocks of about so many documents of one group.
 TILE_DOCUMENTS = 512
+# Bits of the filter that keeps other texts from being read into shingle sets: 4 MB at any corpus size.
+FILTER_BITS = 1 << 25
 PORTION_BYTES = 8 << 20
 
 
@@ -139,6 +141,16 @@ def count_shared(texts: DataFrame, percent: int, n_blocks: int) -> DataFrame:
         .groupBy("portion").applyInArrow(judged, "doc_id long, digest binary, n_shingles long, may_link boolean")
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap over the hashes of ``ids``: all of them pass, and few others until it fills up."""
+    slot = F.xxhash64("id").bitwiseAND(FILTER_BITS - 1)
+    words = ids.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, int(xxhash64(id) & 63))").alias("bit")) \
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """digest and group of the sets that share a prefix shingle with another, directly or through others."""
     rows = sets.select("digest", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -220,18 +232,23 @@ def join_similar(frame: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = written(named.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("may_link").alias("may_link")),
                       "shingle-classes")
 
+    candidates = classes.where("may_link")
+    passing = spark.sparkContext.broadcast(id_filter(candidates.select(F.col("first_id").alias("id"))))
+
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                sets = list(shingle_sets(batch.column(0)[at:at + 1024]))
+            slots = batch.column(1).to_numpy() & (FILTER_BITS - 1)
+            chosen = batch.column(0).filter(pa.array(passing.value[slots >> 6] >> (slots & 63) & 1 == 1))
+            for at in range(0, len(chosen), 1024):
+                sets = list(shingle_sets(chosen[at:at + 1024]))
                 yield record_batch({"digest": pa.array([_digest(s) for s in sets], pa.binary()),
                                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                                     "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    candidates = classes.where("may_link").select(F.col("first_id").alias("id"))
-    sets = written(texts.join(candidates, "id", "left_semi").select("text")
+    # The bitmap spares most texts the way through a shuffle; the join then keeps exactly the candidates.
+    sets = written(texts.where("id is not null").select("text", F.xxhash64("id"))
                    .mapInArrow(sets_of, "digest binary, n_shingles long, shingles array<long>")
-                   .where("digest is not null").dropDuplicates(["digest"]), "shingle-sets")
+                   .join(candidates.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "shingle-sets")
     linked = connected_components(spark, link_sets(sets, percent)).join(
         classes.select(F.col("digest").alias("id"), "first_id"), "id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
