@@ -14,6 +14,8 @@ from tidewater.session import table
 BOILERPLATE_RATIO = 0.2
 # On fewer pages than this a line isn't boilerplate, whatever its share: small sites have few pages.
 LEAST_PAGES = 3
+# A site's pages meet its boilerplate in so many tasks, however many pages it has.
+SITE_PARTS = 64
 
 _HIDDEN = r"(?is)<(script|style|title|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = (r"(?i)</?(?:p|br|hr|div|li|ul|ol|h[1-6]|tr|td|th|table|nav|article|aside|section|header|footer|main"
@@ -56,10 +58,12 @@ def drop_site_lines(frame: DataFrame, id_col: str, site: Column, text: Column, r
     totals = sited.groupBy("site").agg(F.count("*").alias("n_pages"))
     # A site has at most (mean lines of a page) / ratio boilerplate lines, so the list stays short.
     boilerplate = on_pages.join(totals, "site").where(F.col("n") > ratio * F.col("n_pages")) \
-        .groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
+        .groupBy("site").agg(F.collect_list("line").alias("boilerplate")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
     kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("boilerplate", x)))
-    return pages.join(boilerplate, "site", "left").withColumn("kept", kept).select(
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("id", F.size("lines")), F.lit(SITE_PARTS)).cast("int"))
+    return pages.join(boilerplate, ["site", "part"], "left").withColumn("kept", kept).select(
         "id", "site", F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_dropped"),
         F.array_join("kept", "\n").alias("text"))
 
