@@ -5,18 +5,18 @@ from __future__ import annotations
 from tidewater.operators import conform
 from tidewater.sources.members import Contract, conformed_rows, contracts_frame
 
-CONTRACT = Contract("people.csv", "people", "ALM", ("age", "name", "salary", "org"))
+CONTRACT = Contract("people.csv", "people", "ALM", ("shelf", "title", "price", "genre"))
 
 # Made-up members, one per drift case: (archive, header, data line, conformed row).
 CASES = [
-    ("exact", "age;name;salary;org", "30;Kim;10;X", ("30", "Kim", "10", "X")),
-    ("reordered", "org;name;age;salary", "X;Kim;30;10", ("30", "Kim", "10", "X")),
-    ("extra", "age;name;salary;org;city", "30;Kim;10;X;Y", ("30", "Kim", "10", "X")),
-    ("two_missing", "age;name", "30;Kim", ("30", "Kim", "Null", "Null")),
-    ("extra_missing", "age;name;salary;city", "30;Kim;10;Y", ("30", "Kim", "10", "Null")),
-    ("empty_cell", "age;name;salary;org", "30;Kim;;X", ("30", "Kim", None, "X")),
-    ("other_case", "AGE;Name;salary;org", "30;Kim;10;X", ("30", "Kim", "10", "X")),
-    ("bom_cr", "﻿age;name;salary;org\r", "30;Kim;10;X\r", ("30", "Kim", "10", "X")),
+    ("exact", "shelf;title;price;genre", "30;Kim;10;X", ("30", "Kim", "10", "X")),
+    ("reordered", "genre;title;shelf;price", "X;Kim;30;10", ("30", "Kim", "10", "X")),
+    ("extra", "shelf;title;price;genre;city", "30;Kim;10;X;Y", ("30", "Kim", "10", "X")),
+    ("two_missing", "shelf;title", "30;Kim", ("30", "Kim", "Null", "Null")),
+    ("extra_missing", "shelf;title;price;city", "30;Kim;10;Y", ("30", "Kim", "10", "Null")),
+    ("empty_cell", "shelf;title;price;genre", "30;Kim;;X", ("30", "Kim", None, "X")),
+    ("other_case", "SHELF;Title;price;genre", "30;Kim;10;X", ("30", "Kim", "10", "X")),
+    ("bom_cr", "﻿shelf;title;price;genre\r", "30;Kim;10;X\r", ("30", "Kim", "10", "X")),
 ]
 
 
@@ -25,27 +25,27 @@ def _lines(spark, extra=()):
     for archive, header, line, _ in CASES:
         rows.append((archive, "people.csv", 1, header))
         rows.append((archive, "people.csv", 2, line))
-    rows.append(("header_only", "people.csv", 1, "age;name;salary;org"))
+    rows.append(("header_only", "people.csv", 1, "shelf;title;price;genre"))
     rows.extend(extra)
     return spark.createDataFrame(rows, "archive string, member string, line_no bigint, text string")
 
 
 def test_drift_cases(spark):
-    out = {r.archive: (r.age, r.name, r.salary, r.org) for r in conformed_rows(_lines(spark), CONTRACT).collect()}
+    out = {r.archive: (r.shelf, r.title, r.price, r.genre) for r in conformed_rows(_lines(spark), CONTRACT).collect()}
     assert "header_only" not in out
     for archive, _, _, want in CASES:
         assert out[archive] == want, archive
 
 
 def test_typed_null_fill(spark):
-    out = {r.archive: r.org for r in conformed_rows(_lines(spark), CONTRACT, fill=None).collect()}
+    out = {r.archive: r.genre for r in conformed_rows(_lines(spark), CONTRACT, fill=None).collect()}
     assert out["two_missing"] is None
 
 
 def test_conforming_twice_changes_nothing(spark):
     first = conformed_rows(_lines(spark), CONTRACT)
     header = [(a, "people.csv", 1, ";".join(CONTRACT.columns)) for a, *_ in CASES]
-    body = [(r.archive, "people.csv", 2, ";".join("" if v is None else v for v in (r.age, r.name, r.salary, r.org)))
+    body = [(r.archive, "people.csv", 2, ";".join("" if v is None else v for v in (r.shelf, r.title, r.price, r.genre)))
             for r in first.collect()]
     again = conformed_rows(spark.createDataFrame(header + body, "archive string, member string, line_no bigint, text string"),
                            CONTRACT)
@@ -54,22 +54,22 @@ def test_conforming_twice_changes_nothing(spark):
 
 def test_schema_drift_and_drop_report(spark):
     contracts = contracts_frame(spark, {"people": CONTRACT})
-    extra = [("dup", "people.csv", 1, "age;AGE;name;salary;org"), ("other", "unknown.csv", 1, "a;b")]
+    extra = [("dup", "people.csv", 1, "shelf;SHELF;title;price;genre"), ("other", "unknown.csv", 1, "a;b")]
     drift = {(r.archive, r.column_name, r.status) for r in conform.schema_drift_report(_lines(spark, extra), contracts).collect()}
-    assert ("two_missing", "salary", "missing") in drift and ("two_missing", "org", "missing") in drift
+    assert ("two_missing", "price", "missing") in drift and ("two_missing", "genre", "missing") in drift
     assert ("extra", "city", "extra") in drift
-    assert ("dup", "age", "ambiguous") in drift
+    assert ("dup", "shelf", "ambiguous") in drift
     assert not any(a in ("exact", "reordered", "other_case", "bom_cr") for a, _, _ in drift)
     assert not any(a == "other" for a, _, _ in drift)
     dropped = {r.archive: (r.kept, r.dropped) for r in conform.drop_extra_columns(_lines(spark), contracts).collect()}
-    assert dropped["extra_missing"] == ("age;name;salary", "city")
-    assert dropped["exact"] == ("age;name;salary;org", "")
+    assert dropped["extra_missing"] == ("shelf;title;price", "city")
+    assert dropped["exact"] == ("shelf;title;price;genre", "")
 
 
 def test_fill_missing_counts(spark):
     contracts = contracts_frame(spark, {"people": CONTRACT})
     got = {(r.column_name): (r.n_members, r.n_rows) for r in conform.fill_missing_columns(_lines(spark), contracts).collect()}
-    assert got["org"] == (2, 2) and got["salary"] == (1, 1)
+    assert got["genre"] == (2, 2) and got["price"] == (1, 1)
 
 
 def test_quarantine_reasons(spark):

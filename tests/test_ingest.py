@@ -32,24 +32,24 @@ def _zip(folder, name, members):
 def landing(workdir):
     folder = os.path.join(workdir, "landing")
     os.makedirs(folder)
-    # Complete batch 20220506 with a redelivered ALM zip; incomplete batch 20220606.
-    _zip(folder, "SRC_ALM_20220506_153607374.zip", {"pl.csv": ["KEY_DATE;AMT", "2022-05-06;1", "2022-05-06;2"]})
-    _zip(folder, "SRC_ALM_20220506_163607374.zip", {"pl.csv": ["amt;key_date", "3;2022-05-06"],
+    # Complete batch 20240930 with a redelivered ALM zip; incomplete batch 20241031.
+    _zip(folder, "K4711_ALM_20240930_084519660.zip", {"pl.csv": ["KEY_DATE;AMT", "2024-09-30;1", "2024-09-30;2"]})
+    _zip(folder, "K4711_ALM_20240930_094519660.zip", {"pl.csv": ["amt;key_date", "3;2024-09-30"],
                                                     "../x.csv": ["a", "b"], "readme.txt": ["hi"]})
-    _zip(folder, "SRC_POS_CONTRIBUTION_TB_20220506_153606096.zip", {"pos.csv": ["KEY_DATE;ID"]})
-    _zip(folder, "SRC_IMP_20220506_171430785.zip", {"hgb.csv": ["KEY_DATE;ID;EXTRA", "2022-05-06;7;x"]})
-    _zip(folder, "SRC_CREDIT_20220506_153607374.zip", {"cr.csv": ["KEY_DATE;BANK", "2022-05-06;1", "2022-05-06;1"]})
-    _zip(folder, "SRC_ALM_20220606_153607374.zip", {"pl.csv": ["KEY_DATE;AMT", "2022-06-06;9"]})
-    with open(os.path.join(folder, "SRC_IMP_20220606_171430785.zip"), "wb") as fh:
+    _zip(folder, "K4711_POS_CONTRIBUTION_TB_20240930_084512031.zip", {"pos.csv": ["KEY_DATE;ID"]})
+    _zip(folder, "K4711_IMP_20240930_112007415.zip", {"hgb.csv": ["KEY_DATE;ID;EXTRA", "2024-09-30;7;x"]})
+    _zip(folder, "K4711_CREDIT_20240930_084519660.zip", {"cr.csv": ["KEY_DATE;BANK", "2024-09-30;1", "2024-09-30;1"]})
+    _zip(folder, "K4711_ALM_20241031_084519660.zip", {"pl.csv": ["KEY_DATE;AMT", "2024-10-31;9"]})
+    with open(os.path.join(folder, "K4711_IMP_20241031_112007415.zip"), "wb") as fh:
         fh.write(b"made-up bytes that are not a zip archive")
     return folder
 
 
 def test_zip_reader_skips_escaping_members(spark, landing):
-    archives = spark.createDataFrame([("SRC_ALM_20220506_163607374.zip",
-                                       os.path.join(landing, "SRC_ALM_20220506_163607374.zip")),
-                                      ("SRC_IMP_20220606_171430785.zip",
-                                       os.path.join(landing, "SRC_IMP_20220606_171430785.zip"))], "name string, path string")
+    archives = spark.createDataFrame([("K4711_ALM_20240930_094519660.zip",
+                                       os.path.join(landing, "K4711_ALM_20240930_094519660.zip")),
+                                      ("K4711_IMP_20241031_112007415.zip",
+                                       os.path.join(landing, "K4711_IMP_20241031_112007415.zip"))], "name string, path string")
     members = {(r.member, r.line_no) for r in read_zip_members(archives).collect()}
     assert ("pl.csv", 1) in members and ("readme.txt", 1) in members
     assert not any(m == "../x.csv" for m, _ in members)
@@ -59,16 +59,16 @@ def test_loads_once_and_rerun_adds_nothing(spark, landing, workdir):
     ledger, wh = os.path.join(workdir, "ledger"), os.path.join(workdir, "wh")
     first = {(r.batch_date, r.table_name): r.n_rows for r in
              ingest.ingest_complete_batches(spark, landing, ledger, wh, CONTRACTS, LOAD).collect()}
-    assert first == {("20220506", "pl"): 1, ("20220506", "pos"): 0, ("20220506", "hgb"): 1, ("20220506", "cr"): 2}
+    assert first == {("20240930", "pl"): 1, ("20240930", "pos"): 0, ("20240930", "hgb"): 1, ("20240930", "cr"): 2}
     pl = spark.read.parquet(os.path.join(wh, "pl")).collect()
     assert [(r.KEY_DATE, r.AMT, r.filecreationts, r.creationts) for r in pl] == [
-        ("2022-05-06", "3", "2022-05-06T16:36:07.374000", "2026-01-05T10:00:00.000000")]
+        ("2024-09-30", "3", "2024-09-30T09:45:19.660000", "2026-01-05T10:00:00.000000")]
     hgb = spark.read.parquet(os.path.join(wh, "hgb")).first()
-    assert hgb.filecreationts == "2022-05-06T17:14:30.785000" and hgb.batch_id == "SRC_20220506"
+    assert hgb.filecreationts == "2024-09-30T11:20:07.415000" and hgb.batch_id == "K4711_20240930"
     assert ingest.ingest_complete_batches(spark, landing, ledger, wh, CONTRACTS, LOAD).count() == 0
     assert spark.read.parquet(os.path.join(wh, "cr")).count() == 2
     consumed = {r.name for r in spark.read.parquet(ledger).collect()}
-    assert "SRC_ALM_20220506_153607374.zip" in consumed and "SRC_ALM_20220606_153607374.zip" not in consumed
+    assert "K4711_ALM_20240930_084519660.zip" in consumed and "K4711_ALM_20241031_084519660.zip" not in consumed
 
 
 def test_stopped_run_reruns_without_duplicates(spark, landing, workdir, monkeypatch):
@@ -96,5 +96,5 @@ def test_pairs_load_and_compact(spark, landing, workdir):
     out = ingest.ingest_delivery_pairs(spark, landing, os.path.join(workdir, "ledger"), os.path.join(workdir, "wh"),
                                        CONTRACTS, LOAD, database="pairs_test")
     got = {(r.batch_date, r.pair_rank, r.table_name): r.n_rows for r in out.collect()}
-    assert got == {("20220506", 1, "pl"): 2, ("20220506", 1, "pos"): 0}
+    assert got == {("20240930", 1, "pl"): 2, ("20240930", 1, "pos"): 0}
     assert spark.table("pairs_test.pl").count() == 2

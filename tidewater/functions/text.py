@@ -6,6 +6,8 @@ run in whole-stage code generation and never ship rows to Python.
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -102,9 +104,7 @@ def encode_runs(text: Column) -> Column:
 
 
 def _read_sql(name: str) -> str:
-    import os
-    with open(os.path.join(os.path.dirname(__file__), name), encoding="utf-8") as fh:
-        return fh.read()
+    return pkgutil.get_data(__name__, name).decode("utf-8")
 
 
 # Reference SQL (DuckDB dialect, member_lines as a view) for run-length codes of

@@ -10,6 +10,8 @@ summaries shuffle, and they are algebraic aggregations.
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -256,12 +258,8 @@ def pii_occurrences(parsed: DataFrame) -> DataFrame:
 # composed from the .sql files beside this module.
 
 def _request_sql(name: str) -> str:
-    import os
-    folder = os.path.join(os.path.dirname(__file__), "sql")
-
     def read(n: str) -> str:
-        with open(os.path.join(folder, n), encoding="utf-8") as fh:
-            return fh.read()
+        return pkgutil.get_data(__name__, f"sql/{n}").decode("utf-8")
 
     partners = "\n".join(line for line in read("request_partners.sql").splitlines() if not line.startswith("--"))
     return read(name).replace("{request_partners}", partners)

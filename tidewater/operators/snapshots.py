@@ -52,9 +52,9 @@ def latest_snapshot_rows(df: DataFrame, date_col: str = "exedate") -> DataFrame:
     return df.where(F.col(date_col) == latest)
 
 
-def rows_of_run(df: DataFrame, run_ts, date_col: str = "exedate") -> DataFrame:
-    """Rows of one known run time (a literal filter that reaches the scan)."""
-    return df.where(F.col(date_col) == F.lit(run_ts))
+def rows_of_run(df: DataFrame, run_time: str, date_col: str = "exedate") -> DataFrame:
+    """Rows of one known run time, given as text (a literal filter that reaches the scan)."""
+    return df.where(F.col(date_col) == F.lit(run_time).cast(df.schema[date_col].dataType))
 
 
 def pl_run_history(pl: DataFrame) -> DataFrame:

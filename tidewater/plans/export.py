@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.snapshots import latest_dates, rows_of_run
 from tidewater.session import local_path
@@ -35,7 +36,9 @@ def export_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
     (bundle, member, n_lines). When any table is empty or the latest days
     differ, nothing is written or moved and both frames are empty.
     """
-    latest = latest_dates(frames, date_col).collect()
+    # As text: a timestamp that passes through Python would be read in the process's time zone.
+    latest = latest_dates(frames, date_col).withColumn(
+        "latest_exedate", F.col("latest_exedate").cast("string")).collect()
     days = {r.latest_day for r in latest}
     if not latest or None in days or len(days) != 1:
         return spark.createDataFrame([], EXPORT_SCHEMA), spark.createDataFrame([], BUNDLE_SCHEMA)
@@ -52,9 +55,11 @@ def export_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
         write_quoted_parts(rows, part_dir)
         members[f"{r.table_name}.csv"] = part_dir
         counts[r.table_name] = rows.count()
-    lines = zip_bundle(spark, members, os.path.join(root, bundle_name)).collect()
+    complete = os.path.join(staging, bundle_name)
+    lines = zip_bundle(spark, members, complete).collect()
+    archive_earlier_bundles(root, archive_dir, prefix)
+    os.replace(complete, os.path.join(root, bundle_name))
     shutil.rmtree(staging)
-    archive_earlier_bundles(root, archive_dir, prefix, keep=bundle_name)
     summary = spark.createDataFrame(
         [(t, day, n, bundle_name) for t, n in counts.items()], EXPORT_SCHEMA)
     member_rows = spark.createDataFrame([(m.bundle, m.member, m.n_lines) for m in lines], BUNDLE_SCHEMA)

@@ -6,6 +6,8 @@ Each ``run_*`` function reads ``request_docs`` (one JSON body per row) and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,10 +107,11 @@ def run_credit_decision_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    """The pseudonym key: ``TIDEWATER_PSEUDONYM_KEY`` when set, else a fresh key for this run."""
-    import os
+    """The pseudonym key in ``TIDEWATER_PSEUDONYM_KEY``. Without one key, runs couldn't be matched."""
     value = os.environ.get("TIDEWATER_PSEUDONYM_KEY")
-    return value.encode("utf-8") if value else os.urandom(32)
+    if not value:
+        raise ValueError("set TIDEWATER_PSEUDONYM_KEY, or pass a key")
+    return value.encode("utf-8")
 
 
 def run_pseudonymize_credit_requests(spark: SparkSession, d: str, key: bytes | None = None,

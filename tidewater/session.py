@@ -77,12 +77,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can reach."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def local_path(path: str) -> str:
-    """Turn a ``file:`` URI into a path that Python file APIs can open."""
+    """Turn a ``file:`` URI into a path that Python file APIs can open.
+
+    Paths of other storage raise an error: Python would take them for relative local ones.
+    """
     if path.startswith("file://"):
         path = path[len("file://"):]
     elif path.startswith("file:"):
         path = path[len("file:"):]
+    elif "://" in path:
+        raise ValueError(f"not a local or mounted path: {path}")
     from urllib.parse import unquote
     return os.path.normpath(unquote(path))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +28,10 @@ from tidewater.session import local_path
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, text string"
 INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string"
+PROBLEM_SCHEMA = "archive string, problem string"
 BATCH_LINES = 8192
+# Longer first lines are no headers; a large file without line breaks isn't read whole for one.
+MAX_HEADER_BYTES = 1 << 20
 
 
 def list_deliveries(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
@@ -51,11 +55,14 @@ def is_unsafe_member(name: str) -> bool:
 
 
 def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
-    """Line 1 of a member (its header), reading only the start of its stream."""
+    """Line 1 of a member (its header), reading only the start of its stream.
+
+    None for an empty member and for one that can't be read; reading its lines then fails the load.
+    """
     try:
         with zf.open(info) as fh:
-            raw = fh.readline()
-    except (zipfile.BadZipFile, OSError, EOFError):
+            raw = fh.readline(MAX_HEADER_BYTES)
+    except (zipfile.BadZipFile, zlib.error, EOFError):
         return None
     if not raw:
         return None
@@ -71,9 +78,8 @@ def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for info in zf.infolist():
                         if not info.is_dir() and not is_unsafe_member(info.filename):
                             rows.append((archive, path, info.filename, info.file_size, _first_line(zf, info)))
-            except (zipfile.BadZipFile, OSError):
-                # An empty or corrupt archive has no members; the gate reports it.
-                continue
+            except zipfile.BadZipFile:
+                continue  # no archive, so no members; unreadable_archives reports it
         if rows:
             yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size", "header"])
 
@@ -82,22 +88,40 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for archive, path, member in zip(pdf["archive"], pdf["path"], pdf["member"]):
             rows, line_no = [], 0
-            try:
-                with zipfile.ZipFile(local_path(path)) as zf, zf.open(member) as fh:
-                    for raw in fh:
-                        line_no += 1
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        rows.append((archive, member, line_no, raw.decode("utf-8", "replace")))
-                        if len(rows) >= BATCH_LINES:
-                            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
-                            rows = []
-            except (zipfile.BadZipFile, OSError, EOFError, KeyError):
-                rows = []
+            # A damaged member or a storage error fails the task, and with it the load: part of a
+            # member must never count as the whole.
+            with zipfile.ZipFile(local_path(path)) as zf, zf.open(member) as fh:
+                for raw in fh:
+                    line_no += 1
+                    if raw.endswith(b"\n"):
+                        raw = raw[:-1]
+                    rows.append((archive, member, line_no, raw.decode("utf-8", "replace")))
+                    if len(rows) >= BATCH_LINES:
+                        yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
+                        rows = []
             if rows:
                 yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
 
 
+def _unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for archive, path in zip(pdf["name"], pdf["path"]):
+            try:
+                with zipfile.ZipFile(local_path(path)) as zf:
+                    if not zf.namelist():
+                        rows.append((archive, "no members"))
+            except zipfile.BadZipFile as error:
+                rows.append((archive, str(error)))
+        if rows:
+            yield pd.DataFrame(rows, columns=["archive", "problem"])
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """The given archives (``name``, ``path``) that are no zip files or hold nothing, and why."""
+    return archives.select("name", "path").mapInPandas(_unreadable, PROBLEM_SCHEMA)
+
+
 def member_index(archives: DataFrame) -> DataFrame:
     """Members of the given archives (``name``, ``path``): archive, path, member, file_size, header.
 
@@ -113,16 +137,11 @@ def read_zip_members(archives: DataFrame, index: DataFrame | None = None) -> Dat
     """Lines of every member of the given archives (columns ``name`` and ``path``).
 
     Every member is a separate deflate stream, so members are read in
-    parallel: the member index is spread so that each (archive, member)
-    sits in its own partition, and one task streams one member line by
-    line. A large multi-member archive is therefore read by as many tasks
+    parallel: the member index is dealt over as many partitions as there are
+    members, and one task streams one member line by line. A large multi-member archive is therefore read by as many tasks
     as it has members. Line 1 of each member is its header. ``index`` is a
     :func:`member_index` result when the caller already has one.
     """
-    spark = archives.sparkSession
-    rows = (index if index is not None else member_index(archives)).collect()
-    if not rows:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    frame = spark.createDataFrame(rows, INDEX_SCHEMA)
-    spread = frame.repartition(len(rows), "path", "member")
-    return spread.mapInPandas(_member_lines, LINES_SCHEMA)
+    members = (index if index is not None else member_index(archives)).select("archive", "path", "member")
+    # Dealt in turn, not by hash, so that no task gets several members while others get none.
+    return members.repartition(max(1, members.count())).mapInPandas(_member_lines, LINES_SCHEMA)
