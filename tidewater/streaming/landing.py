@@ -11,11 +11,12 @@ are emitted as ``late`` events and never loaded.
 
 Each micro-batch's load events go through the batch loader
 (:func:`tidewater.plans.ingest.load_batches`): partitions are overwritten
-by batch, and results, late reports and the ledger are written into a
-folder named by the micro-batch id with overwrite, so a replayed
-micro-batch rewrites the same files. Progress lives in the query's
+by batch, and results and late reports are written into a folder named by
+the micro-batch id with overwrite, so a replayed micro-batch rewrites the
+same files. Loaded and superseded names go to the ledger of the batch job
+last, so neither job loads what the other has. Progress lives in the query's
 checkpoint, so a restarted stream resumes where it stopped and loads nothing
-twice. State holds only batches still waiting (a few names each).
+twice. State holds the names of waiting batches and a mark for each released one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.names import FEEDS, classify
-from tidewater.plans.ingest import _picks_frame, load_batches, read_ledger, stage_lines
+from tidewater.plans.ingest import _picks_frame, append_ledger, load_batches, read_ledger, stage_lines
 from tidewater.sources.members import Contract
 
 EVENT_SCHEMA = ("kind string, sender string, batch_date string, feed string, name string, path string, "
@@ -58,7 +59,8 @@ def release_batches(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
         if {a["feed"] for a in arrived} >= set(FEEDS):
             for feed in FEEDS:
                 best = max((a for a in arrived if a["feed"] == feed), key=lambda a: (a["time_token"], a["name"]))
-                out.append(("load", sender, batch_date, feed, best["name"], best["path"], best["time_token"]))
+                out += [("load" if a is best else "superseded", sender, batch_date, feed, a["name"], a["path"], a["time_token"])
+                        for a in arrived if a["feed"] == feed]
             released, arrived = True, []
     state.update((json.dumps(arrived), released))
     if out:
@@ -80,7 +82,7 @@ def delivery_events(spark: SparkSession, landing_dir: str, ledger: DataFrame,
         release_batches, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _handle(spark: SparkSession, out_dir: str, contracts: dict[str, Contract], load_ts: dt.datetime):
+def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict[str, Contract], load_ts: dt.datetime):
     def handle(events: DataFrame, epoch: int) -> None:
         rows = events.collect()
         late = [tuple(r) for r in rows if r.kind == "late"]
@@ -96,9 +98,8 @@ def _handle(spark: SparkSession, out_dir: str, contracts: dict[str, Contract], l
         counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts, headers=headers)
         (counts.groupBy("sender", "batch_date", "table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
          .write.mode("overwrite").parquet(f"{out_dir}/loaded/epoch={epoch}"))
-        ledger_rows = [(r.name, f"{r.sender}_{r.batch_date}", load_ts) for r in loads]
-        spark.createDataFrame(ledger_rows, "name string, batch_id string, loaded_at timestamp_ntz") \
-            .write.mode("overwrite").parquet(f"{out_dir}/ledger/epoch={epoch}")
+        # The batch job reads the same ledger. A replayed micro-batch may list names again, which does no harm.
+        append_ledger(spark, ledger_path, [(r.name, f"{r.sender}_{r.batch_date}") for r in rows if r.kind != "late"], load_ts)
     return handle
 
 
@@ -107,7 +108,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, ledger_path: str,
                        files_per_trigger: int = 50) -> None:
     """Process every file now in the landing folder, then stop (resumable from ``checkpoint``)."""
     events = delivery_events(spark, landing_dir, read_ledger(spark, ledger_path), files_per_trigger)
-    query = (events.writeStream.foreachBatch(_handle(spark, out_dir, contracts, load_ts))
+    query = (events.writeStream.foreachBatch(_handle(spark, out_dir, ledger_path, contracts, load_ts))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
