@@ -150,7 +150,7 @@ class BpeCodec:
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> BpeCodec:
-    """One codec for each worker process and file; its word table serves all tasks of the process."""
+    """One codec for each worker process and file."""
     return BpeCodec(path)
 
 
@@ -162,7 +162,8 @@ def encode_texts(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def rows_of(keys: pa.Array, texts: pa.Array) -> dict:
         return {"doc_id": keys, "ids": pa.array(codec(tokenizer_path).encode(texts), pa.list_(pa.int32()))}
 
-    return map_texts(keyed_texts(frame, id_col, text_col), rows_of, "doc_id long, ids array<int>")
+    return map_texts(keyed_texts(frame, id_col, text_col), rows_of, "doc_id long, ids array<int>",
+                     finish=lambda: codec(tokenizer_path).words.clear())
 
 
 def encoding_digests(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,7 +180,8 @@ def encoding_digests(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_i
                 "decoded_sha256": [hashlib.sha256(tool.decode(ids).encode()).hexdigest() for ids in encoded]}
 
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of,
-                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
+                     finish=lambda: codec(tokenizer_path).words.clear())
 
 
 def word_tokenizer_path(folder: str | None = None) -> str:

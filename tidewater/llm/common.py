@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_work_dir
 
 
+# Numpy work on words and shingles goes over so much text at a time, which bounds a worker's memory.
+PORTION_BYTES = 4 << 20
+
+
 def keyed_texts(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the key and the text of ``frame``, as ``id`` and ``text`` (null text: empty).
 
@@ -20,20 +27,42 @@ def keyed_texts(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def map_texts(texts: DataFrame, rows_of: Callable[[pa.Array, pa.Array], dict], schema: str) -> DataFrame:
+def return_memory() -> None:
+    """Give freed memory back to the system. Worker processes outlive their tasks and share a limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:  # other C libraries have no such call
+        trim(0)
+
+
+def map_texts(texts: DataFrame, rows_of: Callable[[pa.Array, pa.Array], dict], schema: str,
+              finish: Callable[[], None] | None = None) -> DataFrame:
     """Apply ``rows_of(ids, texts)`` to every Arrow batch of a ``keyed_texts`` frame.
 
-    ``rows_of`` returns the columns of ``schema`` by name. Nothing is kept between batches, so a
-    task's memory is bounded by one batch and a lost task can simply run again.
+    ``rows_of`` returns the columns of ``schema`` by name. A task's memory is bounded by one batch and
+    what ``rows_of`` keeps; ``finish`` frees that at the end of the task.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield record_batch(rows_of(batch.column(0), batch.column(1)))
+        if finish is not None:
+            finish()
+        return_memory()
 
     return texts.mapInArrow(apply, schema)
 
 
+def portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last place of slices of about ``most_bytes`` of text, with one text at least."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        after = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + most_bytes)))
+        yield first, after
+        first = after
+
+
 def record_batch(columns: dict) -> pa.RecordBatch:
     """A record batch from a dictionary of Arrow arrays, numpy arrays or lists."""
     arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import keyed_texts, record_batch, written
+from tidewater.llm.common import keyed_texts, portions, record_batch, return_memory, written
 from tidewater.operators.graph import connected_components
 from tidewater.session import table
 
@@ -36,7 +36,6 @@ SIMILARITY_PERCENT = 80
 TILE_DOCUMENTS = 512
 # Bits of the filter that keeps other texts from being read into shingle sets: 4 MB at any corpus size.
 FILTER_BITS = 1 << 25
-PORTION_BYTES = 8 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,10 +50,7 @@ def shingle_sets(texts: pa.Array, n_words: int = SHINGLE_WORDS) -> Iterator[np.n
 
     A text with fewer words is one shingle as a whole; one without words has none.
     """
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(texts):
-        after = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + PORTION_BYTES)))
+    for first, after in portions(texts):
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts[first:after]))
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -70,7 +66,6 @@ def shingle_sets(texts: pa.Array, n_words: int = SHINGLE_WORDS) -> Iterator[np.n
                 yield np.unique(rolled[a:b - n_words + 1])
             else:
                 yield np.frombuffer(xxhash.xxh3_64_digest(hashes[a:b].tobytes()), np.uint64)[:b - a]
-        first = after
 
 
 def _digest(shingles: np.ndarray) -> bytes | None:
@@ -87,7 +82,7 @@ def count_shared(texts: DataFrame, percent: int, n_blocks: int) -> DataFrame:
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (b.slice(i, j - i) for b in batches for i, j in portions(b.column(1))):
             sets = list(shingle_sets(batch.column(1)))
             digests = [_digest(s) for s in sets]
             place: dict[bytes, int] = {}
@@ -110,6 +105,7 @@ def count_shared(texts: DataFrame, percent: int, n_blocks: int) -> DataFrame:
                 "n_shingles": pa.array([[len(s) for s in sets]] + [None] * (n_blocks - 1), pa.list_(pa.int64())),
                 "place": pa.array([at] + [None] * (n_blocks - 1), pa.list_(pa.int32()))})
             portion += 1
+        return_memory()
 
     def shared(_key: tuple, rows: pa.Table) -> pa.Table:
         counts = [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
@@ -244,6 +240,7 @@ def join_similar(frame: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield record_batch({"digest": pa.array([_digest(s) for s in sets], pa.binary()),
                                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                                     "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
+        return_memory()
 
     # The bitmap spares most texts the way through a shuffle; the join then keeps exactly the candidates.
     sets = written(texts.where("id is not null").select("text", F.xxhash64("id"))

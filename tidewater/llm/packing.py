@@ -67,7 +67,7 @@ class OpenSequences:
 
 @lru_cache(maxsize=2)
 def library_ids(path: str) -> WordIds:
-    """Word ids from the tokenizers library, one table for each worker process and file."""
+    """Word ids from the tokenizers library; each worker process loads a file once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are parallel already
     from tokenizers import Tokenizer
 
@@ -107,7 +107,8 @@ def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
                 "ids_crc32": pa.array(sums, pa.int64())}
 
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of,
-                     "doc_id long, piece int, start long, length long, ids_crc32 long")
+                     "doc_id long, piece int, start long, length long, ids_crc32 long",
+                     finish=lambda: library_ids(tokenizer_path).clear())
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,

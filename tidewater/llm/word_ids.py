@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are split in portions of about so many bytes, which bounds the memory of the word lists.
-PORTION_BYTES = 8 << 20
+from tidewater.llm.common import portions
 
 
 def take_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -34,24 +33,19 @@ class WordIds:
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 lower_case: bool = False, special_sign: str = "<", most_words: int = 1_000_000):
+                 lower_case: bool = False, special_sign: str = "<", most_words: int = 400_000):
         self.encode_words, self.most_words = encode_words, most_words
         self.lower_case, self.special_sign = lower_case, special_sign
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each portion of the texts: their ids in one array, and the offsets between texts."""
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        first = 0
-        while first < len(texts):
-            before = sizes[first - 1] if first else 0
-            after = max(first + 1, int(np.searchsorted(sizes, before + PORTION_BYTES)))
+        for first, after in portions(texts):
             yield self._encode_portion(texts[first:after])
-            first = after
 
     def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.lower_case and not pc.any(pc.match_substring(texts, self.special_sign)).as_py():
@@ -65,7 +59,7 @@ class WordIds:
 
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.places) > self.most_words:
-            self._clear()
+            self.clear()
         found = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(found < 0)
         if len(missing):
