@@ -78,7 +78,7 @@ def test_quarantine_reasons(spark):
             ("a", "pos.csv", 3, "2024-01-31;x"), ("a", "pos.csv", 4, "31.01.2024;x;1"),
             ("a", "pos.csv", 5, "2024-01-31;x;1,5"), ("a", "pos.csv", 6, "2024-01-31;x;")]
     lines = spark.createDataFrame(rows, "archive string, member string, line_no bigint, text string")
-    got = {r.line_no: r.reason for r in conform.quarantine_reasons(lines, contracts_frame(spark, {"pos": contract})).collect()}
+    got = {r.line_no: r.reason for r in conform.checked_lines(lines, contracts_frame(spark, {"pos": contract})).collect()}
     assert got == {2: None, 3: "field_count", 4: "key_date", 5: "amount", 6: None}
 
 

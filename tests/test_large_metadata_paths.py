@@ -1,16 +1,17 @@
 """Results do not depend on whether per-member metadata is broadcast or shuffled.
 
-Forcing the broadcast bound down to one row exercises the path taken when a
-delivery set has more members than fit the broadcast budget; one made-up
-member holds most of the lines, as a hot archive would.
+Without automatic broadcasts the jobs take the path of a delivery set with very many members; one
+made-up member holds most of the lines, as a hot archive would.
 """
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import conform
-from tidewater.sources.members import Contract, conformed_rows, contracts_frame, long_cells, materialize_small
+from tidewater.session import stored
+from tidewater.sources.members import Contract, conformed_rows, contracts_frame, long_cells
 
 CONTRACT = Contract("p.csv", "p", "ALM", ("KEY_DATE", "NAME", "X_AMT"))
 
@@ -25,29 +26,32 @@ def _lines(spark):
         .repartition(4)
 
 
-def _sorted(df):
-    return sorted(map(tuple, df.collect()), key=str)
-
-
-def test_conformed_rows_same_when_shuffled(spark):
-    lines = _lines(spark)
-    archives = lines.select("archive").distinct().withColumn("tag", F.concat(F.lit("t-"), "archive"))
-    small = conformed_rows(lines, CONTRACT, archives=archives)
-    large = conformed_rows(lines, CONTRACT, archives=archives, max_broadcast_rows=1)
-    assert _sorted(small) == _sorted(large)
-    assert small.count() == 2998 + 20 * 4
-
-
-def test_long_cells_and_quarantine_same_when_shuffled(spark):
-    lines = _lines(spark)
-    contracts = contracts_frame(spark, {"p": CONTRACT})
-    assert _sorted(long_cells(lines, contracts)) == _sorted(long_cells(lines, contracts, max_broadcast_rows=1))
-    assert _sorted(conform.quarantine_reasons(lines, contracts)) == \
-        _sorted(conform.quarantine_reasons(lines, contracts, max_broadcast_rows=1))
-
-
-def test_materialize_small_checkpoints_above_the_bound(spark):
-    df = _lines(spark).where(F.col("line_no") == 1)
-    local = materialize_small(df)
-    kept = materialize_small(df, max_rows=1)
-    assert _sorted(local) == _sorted(kept) and kept.count() == 21
+@pytest.mark.parametrize("job", [
+    lambda lines, contracts: conformed_rows(lines, CONTRACT, archives=lines.select("archive").distinct().withColumn(
+        "tag", F.concat(F.lit("t-"), "archive"))),
+    long_cells, conform.checked_lines])
+def test_same_rows_when_broadcast_and_when_shuffled(spark, job):
+    lines, contracts = _lines(spark), contracts_frame(spark, {"p": CONTRACT})
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+
+    def outcome():
+        frame = job(lines, contracts)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        return sorted(map(tuple, frame.collect()), key=str), plan
+
+    small, plan = outcome()
+    assert "BroadcastHashJoin" in plan
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        large, _ = outcome()
+    finally:
+        spark.conf.set(threshold, before)
+    assert small == large and len(small) >= 2998 + 20 * 4
+
+
+def test_stored_keeps_rows_and_types(spark):
+    frame = spark.sql("SELECT array('x', NULL) AS a, TIMESTAMP_NTZ '2025-02-28 01:02:03' AS t, 1 AS i")
+    kept = stored(frame)
+    assert [f.dataType for f in kept.schema] == [f.dataType for f in frame.schema] and kept.collect() == frame.collect()
+    assert stored(frame.limit(0)).count() == 0

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.names import format_iso_micros
-from tidewater.functions.text import is_iso_date, is_plain_decimal, strip_cr
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tidewater.functions.text import csv_fields, is_iso_date, is_plain_decimal, strip_cr
+from tidewater.session import stored
 from tidewater.sources.members import (
-    MEMBER_KEY, Contract, conformed_rows, data_lines, long_cells, member_layouts,
+    MEMBER_KEY, Contract, conformed_rows, long_cells, member_layouts,
 )
 
 def _lower(arr: Column) -> Column:
@@ -101,14 +101,13 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     ).where(F.col("copies") > 1)
 
 
-def quarantine_reasons(lines: DataFrame, contracts_df: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """First quality problem of every non-empty data line of a contract member, NULL if clean.
+def checked_lines(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
+    """Every non-empty data line of a contract member with its first quality problem, NULL if clean.
 
-    Reasons in order: ``field_count`` (not as many fields as the header),
-    ``key_date`` (KEY_DATE NULL or not a valid yyyy-MM-dd date), ``amount``
-    (a column whose contract name ends in _AMT holds text that is not a
-    plain decimal number). Decimal commas are not repaired.
+    Returns archive, member, line_no, text, table_name, reason. Reasons in order: ``field_count``
+    (not as many fields as the header), ``key_date`` (KEY_DATE NULL or not a valid yyyy-MM-dd date),
+    ``amount`` (a column whose contract name ends in _AMT holds text that is not a plain decimal
+    number). Decimal commas are not repaired.
     """
     lay = member_layouts(lines, contracts_df)
     hl = _lower(F.col("header"))
@@ -120,9 +119,9 @@ def quarantine_reasons(lines: DataFrame, contracts_df: DataFrame,
         F.filter(F.transform(amt_cols, lambda c: F.array_position(hl, F.lower(c)).cast("int")),
                  lambda p: p > 0).alias("amt_pos"),
     )
-    lay = broadcast_if_small(lay, max_broadcast_rows)
-    data = lines.where((F.col("line_no") > 1) & (strip_cr(F.col("text")) != ""))
-    parsed = data_lines(data).join(lay, MEMBER_KEY, "inner")
+    data = lines.where((F.col("line_no") > 1) & (strip_cr(F.col("text")) != "")).select(
+        "archive", "member", "line_no", "text", csv_fields(strip_cr(F.col("text"))).alias("fields"))
+    parsed = data.join(stored(lay, "layout"), MEMBER_KEY, "inner")
     key_date = F.when(F.col("key_pos") > 0, F.get(F.col("fields"), F.col("key_pos") - 1))
     bad_amount = F.exists(
         F.col("amt_pos"),
@@ -132,28 +131,20 @@ def quarantine_reasons(lines: DataFrame, contracts_df: DataFrame,
         .when(key_date.isNull() | ~is_iso_date(key_date), F.lit("key_date"))
         .when(bad_amount, F.lit("amount"))
     )
-    return parsed.select("archive", "member", "line_no", "table_name", reason.alias("reason"))
+    return parsed.select("archive", "member", "line_no", "text", "table_name", reason.alias("reason"))
 
 
-def split_quarantine(lines: DataFrame, contracts_df: DataFrame, quarantine_path: str, clean_path: str,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
-    """Write quarantined lines (with their reason and text) and the clean lines to two tables.
+def split_quarantine(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write :func:`checked_lines` once, parted into clean and quarantined lines; returns both.
 
-    The clean table keeps the member lines that pass every check (plus the
-    header lines), so loads read only clean rows; the quarantine table is
-    where operators look for the rest. Both are written in one pass each
-    over the reasons, partitioned by member (table).
+    They lie in the folders ``quarantined=false`` and ``quarantined=true`` below ``path``, so a load
+    reads clean lines only and operators find the others with their reasons.
     """
-    reasons = quarantine_reasons(lines, contracts_df, max_broadcast_rows)
-    tagged = lines.join(reasons.select("archive", "member", "line_no", "reason"),
-                        ["archive", "member", "line_no"], "left")
-    (tagged.where(F.col("reason").isNotNull())
-     .select("archive", "member", "line_no", "reason", "text")
-     .write.mode("overwrite").partitionBy("member").parquet(quarantine_path))
-    (tagged.where(F.col("reason").isNull() & ((F.col("line_no") == 1) | (strip_cr(F.col("text")) != "")))
-     .join(F.broadcast(contracts_df.select("member")), "member", "left_semi")
-     .select("archive", "member", "line_no", "text")
-     .write.mode("overwrite").partitionBy("member").parquet(clean_path))
+    (checked.withColumn("quarantined", F.col("reason").isNotNull())
+     .write.partitionBy("quarantined").parquet(path))
+    written = checked.sparkSession.read.schema(checked.schema.add("quarantined", "boolean")).parquet(path)
+    return (written.where(~F.col("quarantined")).drop("quarantined"),
+            written.where("quarantined").drop("quarantined"))
 
 
 def read_delimited_members(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
@@ -161,8 +152,7 @@ def read_delimited_members(lines: DataFrame, contracts_df: DataFrame) -> DataFra
     return long_cells(lines, contracts_df)
 
 
-def stamp_lineage(lines: DataFrame, contracts_df: DataFrame, chosen: DataFrame, load_ts: str,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def stamp_lineage(lines: DataFrame, contracts_df: DataFrame, chosen: DataFrame, load_ts: str) -> DataFrame:
     """Lineage stamps for every data line of the chosen deliveries' contract members.
 
     ``chosen`` holds the delivery picked for each feed of each complete
@@ -171,8 +161,7 @@ def stamp_lineage(lines: DataFrame, contracts_df: DataFrame, chosen: DataFrame,
     the batch's delivery of the feed that owns the row's table - not
     necessarily the zip the row came from.
     """
-    picks = broadcast_if_small(chosen.select("sender", "batch_date", "feed", "name", "filecreationts"),
-                               max_broadcast_rows)
+    picks = chosen.select("sender", "batch_date", "feed", "name", "filecreationts")
     archive_batch = picks.select(F.col("name").alias("archive"), "sender", "batch_date")
     owner = picks.select("sender", "batch_date", F.col("feed").alias("owner_feed"), "filecreationts")
     data = (

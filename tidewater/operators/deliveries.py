@@ -80,18 +80,6 @@ def chosen_deliveries(classified: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def manifest(df: DataFrame) -> DataFrame:
-    """Materialize a delivery manifest (one small row per delivery) as a local frame.
-
-    Manifests are metadata - at most a few rows per delivered file - so they
-    are computed once and brought to the driver; the local frame carries
-    exact size statistics, so later joins against it are broadcast by the
-    planner without recomputing the gate in every job that uses it.
-    """
-    spark = df.sparkSession
-    return spark.createDataFrame(df.collect(), df.schema)
-
-
 def pair_deliveries(classified: DataFrame, ledger: DataFrame,
                     left: str = "ALM", right: str = "POS_CONTRIBUTION_TB") -> DataFrame:
     """Pair the k-th left-feed delivery of a (sender, date) with its k-th right-feed one.

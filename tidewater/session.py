@@ -77,6 +77,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str = "metadata") -> DataFrame:
+    """Compute ``df`` once, as a table below the shared folder, and read it back.
+
+    Meant for listings, headers and layouts that several jobs join to large tables. Spark then knows
+    their true size (the files are neither compressed nor dictionary-encoded) and broadcasts them only
+    below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "uncompressed").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark can reach."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import csv_fields, header_names, strip_cr
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, max_rows_for
+from tidewater.session import stored
 
 MEMBER_KEY = ["archive", "member"]
 
@@ -95,8 +95,7 @@ def conformed_select(contract: Contract, fill: str | None = "Null") -> list[Colu
 
 
 def conformed_rows(lines: DataFrame, contract: Contract, fill: str | None = "Null",
-                   archives: DataFrame | None = None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   archives: DataFrame | None = None) -> DataFrame:
     """Rows of every member named like ``contract.member``, in the contract's columns.
 
     Output: archive, member, line_no, any extra columns of ``archives``,
@@ -104,9 +103,8 @@ def conformed_rows(lines: DataFrame, contract: Contract, fill: str | None = "Nul
     with an ``archive`` column and optional per-delivery columns such as
     sender or batch date) restricts the rows to those deliveries and
     attaches their columns. The per-member layout - header positions plus
-    the delivery columns - is the only side that is joined, and it is
-    broadcast when its measured size allows, so the lines are read once
-    and never shuffled for the join. Conforming already conformed rows
+    the delivery columns - is the only side that is joined; Spark broadcasts
+    it while it is small, so the lines are then never shuffled. Conforming already conformed rows
     again changes nothing, since header and columns then agree.
     """
     mine = lines.where(F.col("member") == contract.member)
@@ -116,32 +114,15 @@ def conformed_rows(lines: DataFrame, contract: Contract, fill: str | None = "Nul
     if archives is not None:
         carry = [c for c in archives.columns if c != "archive"]
         layout = layout.join(archives, "archive", "inner")
-    layout = broadcast_if_small(layout, max_broadcast_rows)
-    return data_lines(mine).join(layout, MEMBER_KEY, "inner").select(
+    return data_lines(mine).join(stored(layout, "layout"), MEMBER_KEY, "inner").select(
         "archive", "member", "line_no", *carry, *conformed_select(contract, fill))
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Compute a small metadata frame once and keep it as a local frame when under ``max_rows``.
-
-    The bound is the smaller of ``max_rows`` and the rows that fit the
-    broadcast byte budget for this schema. Under it the rows come to the
-    driver once and return as a local relation with exact size statistics, so every later join broadcasts it
-    without recomputing it. Above the bound the frame is checkpointed into
-    the shared checkpoint folder and joined with a shuffle.
-    """
-    bound = max_rows_for(df, max_rows=max_rows)
-    rows = df.limit(bound + 1).collect()
-    if len(rows) <= bound:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.checkpoint()
-
-
 def layouts_for(lines: DataFrame, contracts_df: DataFrame, archives: DataFrame | None = None,
-                max_rows: int = DEFAULT_BROADCAST_ROWS, headers: DataFrame | None = None) -> DataFrame:
+                headers: DataFrame | None = None) -> DataFrame:
     """Per member with a contract: table_name and the header position of each contract column.
 
-    One frame for all contracts, computed once (see :func:`materialize_small`);
+    One frame for all contracts, computed once;
     ``archives`` restricts it to some deliveries and adds their columns.
     ``headers`` (archive, member, text of line 1) - for example from the
     archive index - spares the scan of the lines for their first line.
@@ -155,7 +136,7 @@ def layouts_for(lines: DataFrame, contracts_df: DataFrame, archives: DataFrame |
         .alias("positions"))
     if archives is not None:
         lay = lay.join(archives, "archive", "inner")
-    return materialize_small(lay, max_rows)
+    return stored(lay, "layout")
 
 
 def conform_with_layout(lines: DataFrame, layout: DataFrame, contract: Contract, fill: str | None = "Null",
@@ -176,8 +157,7 @@ def member_layouts(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
     return member_headers(lines).join(F.broadcast(contracts_df), "member", "inner")
 
 
-def long_cells(lines: DataFrame, contracts_df: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def long_cells(lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
     """Every cell of every contract member as (archive, member, line_no, column_name, value).
 
     Column names are the member's own header names (trimmed). A line with
@@ -186,7 +166,7 @@ def long_cells(lines: DataFrame, contracts_df: DataFrame,
     """
     known = F.broadcast(contracts_df.select("member"))
     mine = lines.join(known, "member", "left_semi")
-    headers = broadcast_if_small(member_headers(mine), max_broadcast_rows)
+    headers = stored(member_headers(mine), "headers")
     cells = data_lines(mine).join(headers, MEMBER_KEY, "inner").select(
         "archive", "member", "line_no",
         F.explode(F.arrays_zip(F.col("header").alias("column_name"), F.col("fields").alias("value")))

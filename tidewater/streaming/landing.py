@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.names import FEEDS, classify
-from tidewater.plans.ingest import _picks_frame, append_ledger, load_batches, read_ledger, stage_lines
+from tidewater.plans.ingest import append_ledger, load_batches, read_ledger, stage_lines, with_file_stamp
+from tidewater.session import stored
 from tidewater.sources.members import Contract
 
 EVENT_SCHEMA = ("kind string, sender string, batch_date string, feed string, name string, path string, "
@@ -84,22 +85,19 @@ def delivery_events(spark: SparkSession, landing_dir: str, ledger: DataFrame,
 
 def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict[str, Contract], load_ts: dt.datetime):
     def handle(events: DataFrame, epoch: int) -> None:
-        rows = events.collect()
-        late = [tuple(r) for r in rows if r.kind == "late"]
-        if late:
-            spark.createDataFrame(late, EVENT_SCHEMA).write.mode("overwrite").parquet(
-                f"{out_dir}/late/epoch={epoch}")
-        loads = [r for r in rows if r.kind == "load"]
-        if not loads:
+        events = stored(events.withColumn("batch_id", F.concat_ws("_", "sender", "batch_date")), "events")
+        late = events.where("kind = 'late'").drop("batch_id")
+        if not late.isEmpty():
+            late.write.mode("overwrite").parquet(f"{out_dir}/late/epoch={epoch}")
+        picks = with_file_stamp(events.where("kind = 'load'"))
+        if picks.isEmpty():
             return
-        picks = _picks_frame(spark, [(f"{r.sender}_{r.batch_date}", r.sender, r.batch_date, r.feed, r.name,
-                                      r.path, r.time_token) for r in loads])
         lines, headers = stage_lines(spark, picks.select("name", "path"))
         counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts, headers=headers)
         (counts.groupBy("sender", "batch_date", "table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
          .write.mode("overwrite").parquet(f"{out_dir}/loaded/epoch={epoch}"))
         # The batch job reads the same ledger. A replayed micro-batch may list names again, which does no harm.
-        append_ledger(spark, ledger_path, [(r.name, f"{r.sender}_{r.batch_date}") for r in rows if r.kind != "late"], load_ts)
+        append_ledger(events.where("kind != 'late'"), ledger_path, load_ts)
     return handle
 
 
