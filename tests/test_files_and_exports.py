@@ -10,6 +10,7 @@ import sys
 import time
 import zipfile
 
+import pandas as pd
 import pytest
 
 import tidewater
@@ -41,6 +42,18 @@ def test_readers(spark, workdir):
     assert files.infer_json_schema(spark, document).simpleString() == "struct<a:struct<x:bigint>,b:double>"
 
 
+def test_text_lines_keep_marks_and_are_read_in_ranges(spark, workdir, monkeypatch):
+    text = "\ufeffa;b\r\n\nlong line \u00fc\r\nx\ry\nlast"
+    path = _write(workdir, "50%2F.txt", text)
+    _write(workdir, "empty.txt", "")
+    expected = ["\ufeffa;b", "", "long line \u00fc", "x\ry", "last"]
+    assert [tuple(r) for r in files.read_text_lines(spark, workdir).collect()] == [(path, v) for v in expected]
+    for size in range(1, len(text) + 8):
+        monkeypatch.setattr(files, "RANGE_BYTES", size)
+        starts = pd.DataFrame({"file": path, "start": range(0, os.path.getsize(path), size)})
+        assert [v for part in files._range_lines(iter([starts])) for v in part["value"]] == expected
+
+
 def test_csv_round_trip_and_small_helpers(spark, workdir):
     rows = [(" a ", 'say "hi"', None), ("", "x;\ny", "é")]
     frame = spark.createDataFrame(rows, "a string, b string, c string")

@@ -28,7 +28,6 @@ from tidewater.session import local_path
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, text string"
 INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string"
-PROBLEM_SCHEMA = "archive string, problem string"
 BATCH_LINES = 8192
 # Longer first lines are no headers; a large file without line breaks isn't read whole for one.
 MAX_HEADER_BYTES = 1 << 20
@@ -79,7 +78,7 @@ def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         if not info.is_dir() and not is_unsafe_member(info.filename):
                             rows.append((archive, path, info.filename, info.file_size, _first_line(zf, info)))
             except zipfile.BadZipFile:
-                continue  # no archive, so no members; unreadable_archives reports it
+                continue  # no archive, so no members; the report of unreadable archives lists it
         if rows:
             yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size", "header"])
 
@@ -103,25 +102,6 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
 
 
-def _unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for archive, path in zip(pdf["name"], pdf["path"]):
-            try:
-                with zipfile.ZipFile(local_path(path)) as zf:
-                    if not zf.namelist():
-                        rows.append((archive, "no members"))
-            except zipfile.BadZipFile as error:
-                rows.append((archive, str(error)))
-        if rows:
-            yield pd.DataFrame(rows, columns=["archive", "problem"])
-
-
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """The given archives (``name``, ``path``) that are no zip files or hold nothing, and why."""
-    return archives.select("name", "path").mapInPandas(_unreadable, PROBLEM_SCHEMA)
-
-
 def member_index(archives: DataFrame) -> DataFrame:
     """Members of the given archives (``name``, ``path``): archive, path, member, file_size, header.
 
