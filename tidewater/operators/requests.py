@@ -107,9 +107,9 @@ def first_iban(doc: Column) -> Column:
     return first["contract"]["iban"]
 
 
-def explode_contracts(parsed: DataFrame) -> DataFrame:
+def explode_contracts(parsed: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per proposalAndContracts element, with its partner."""
-    p = explode_partners(parsed)
+    p = explode_partners(parsed, extra)
     return p.select("*", F.posexplode(F.col("partner.proposalAndContracts")).alias("proposal_pos", "pac"))
 
 
@@ -202,10 +202,14 @@ def contract_links(parsed: DataFrame) -> DataFrame:
                     F.col("pac.contract.relatedContractNumber").alias("related_number"))
 
 
-def decision_features(parsed: DataFrame) -> DataFrame:
-    """Contract rows with the partner, bureau and contract fields a decision model uses."""
-    c = explode_contracts(parsed)
+def decision_features(parsed: DataFrame, *carry: str) -> DataFrame:
+    """Contract rows with the partner, bureau and contract fields a decision model uses.
+
+    ``carry`` names columns of the documents to keep beside them.
+    """
+    c = explode_contracts(parsed, {name: F.col(name) for name in carry})
     return c.select(
+        *carry,
         "path", "request_pos", "unit_pos", "partner_pos", "proposal_pos",
         F.col("partner.bureauDisclosure.bureauScore").cast("double").alias("bureau_score"),
         F.col("partner.monthsWithArrears").alias("months_with_arrears"),
@@ -236,22 +240,15 @@ PII_PATHS = [f"{BP}.{f}" for f in PARTNER_PII + CONTRACT_PII]
 
 def pii_occurrences(parsed: DataFrame) -> DataFrame:
     """Every non-NULL personal-data value: path, field_path, position, original."""
-    p = explode_partners(parsed)
-    pos3 = F.concat_ws(".", "request_pos", "unit_pos", "partner_pos")
-    parts = [
-        p.select("path", F.lit(f"{BP}.{f}").alias("field_path"), pos3.alias("position"),
-                 F.col(f"partner.{f}").alias("original"))
-        for f in PARTNER_PII
-    ]
-    c = p.select("*", F.posexplode(F.col("partner.proposalAndContracts")).alias("proposal_pos", "pac"))
-    parts.append(c.select("path", F.lit(f"{BP}.proposalAndContracts.contract.iban").alias("field_path"),
-                          F.concat_ws(".", "request_pos", "unit_pos", "partner_pos", "proposal_pos")
-                          .alias("position"),
-                          F.col("pac.contract.iban").alias("original")))
-    out = parts[0]
-    for q in parts[1:]:
-        out = out.unionByName(q)
-    return out.where(F.col("original").isNotNull())
+    def found(field: str, position: Column, value: Column) -> Column:
+        return F.struct(F.lit(f"{BP}.{field}").alias("field_path"), position.alias("position"), value.alias("original"))
+
+    partner = F.concat_ws(".", "request_pos", "unit_pos", "partner_pos")
+    own = F.array(*[found(f, partner, F.col(f"partner.{f}")) for f in PARTNER_PII])
+    ibans = F.transform("partner.proposalAndContracts", lambda c, i: found(
+        CONTRACT_PII[0], F.concat_ws(".", partner, i), c["contract"]["iban"]))
+    values = explode_partners(parsed).select("path", F.explode(F.concat(own, F.coalesce(ibans, F.array()))).alias("value"))
+    return values.select("path", "value.*").where(F.col("original").isNotNull())
 
 
 # Reference SQL (DuckDB dialect, request_docs as a view) for the document walks,

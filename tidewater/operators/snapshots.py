@@ -126,6 +126,43 @@ def collapse_runs(values: DataFrame) -> DataFrame:
     ).select(*POSITION_KEY, "run_no", "status", "run_length", "first_exedate", "last_exedate")
 
 
+def status_migration_matrix(runs: DataFrame) -> DataFrame:
+    """Positions by their status at the end of each month and of the month before.
+
+    A position keeps its last known status until it gets another. Only changes are kept per position;
+    the months between them are filled in after counting, from rows that months and statuses bound in number.
+    ``share`` relates to all positions with the same earlier status in that month.
+    """
+    known = runs.where("exedate IS NOT NULL AND position_id IS NOT NULL AND status IS NOT NULL")
+    position = ["bp_number", "position_id"]
+    # Least time left: the newest row, and of equal times the first status.
+    newest = F.min(F.struct(F.expr("TIMESTAMP_NTZ '9999-12-31 00:00:00' - exedate"), "status"))
+    ends = known.groupBy(*position, (F.year("exedate") * 12 + F.month("exedate") - 1).alias("month_no")).agg(
+        newest["status"].alias("to_status"))
+    order = Window.partitionBy(*position).orderBy("month_no")
+    moves = (ends.withColumn("from_status", F.lag("to_status").over(order))
+             .withColumn("until", F.lead("month_no").over(order) - 1)
+             .groupBy("month_no", "until", "from_status", "to_status").agg(F.count("*").alias("n")))
+    last = F.max("month_no").over(Window.partitionBy())
+    months = moves.withColumn("last", last).select(
+        "*", F.explode(F.sequence("month_no", F.coalesce("until", "last"))).alias("at"))
+    before = F.when(F.col("at") == F.col("month_no"), F.col("from_status")).otherwise(F.col("to_status"))
+    month = F.format_string("%04d-%02d", F.floor(F.col("at") / 12), F.col("at") % 12 + 1)
+    counts = months.groupBy(month.alias("month"), before.alias("from_status"), "to_status").agg(F.sum("n").alias("n_positions"))
+    return counts.withColumn("share", F.col("n_positions") / F.sum("n_positions").over(Window.partitionBy("month", "from_status")))
+
+
+STATUS_MIGRATION_MATRIX_SQL = """
+WITH r AS (SELECT * FROM bp_value_report WHERE exedate IS NOT NULL AND position_id IS NOT NULL AND status IS NOT NULL),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(exedate)), max(exedate), INTERVAL 1 MONTH)) AS m FROM r),
+ends AS (SELECT m, bp_number, position_id, status FROM months JOIN r ON exedate < m + INTERVAL 1 MONTH
+         QUALIFY row_number() OVER (PARTITION BY m, bp_number, position_id ORDER BY exedate DESC, status) = 1)
+SELECT strftime(t.m, '%Y-%m') AS month, f.status AS from_status, t.status AS to_status, count(*) AS n_positions,
+       count(*) / sum(count(*)) OVER (PARTITION BY t.m, f.status) AS share
+FROM ends t LEFT JOIN ends f ON f.m = t.m - INTERVAL 1 MONTH AND f.bp_number = t.bp_number AND f.position_id = t.position_id
+GROUP BY t.m, f.status, t.status"""
+
+
 # Reference SQL (DuckDB dialect) stating what the report-table jobs return.
 
 _LATEST_DATES_BODY = """

@@ -62,6 +62,10 @@ def run_current_position_values(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(f"{root}/v1")
 
 
+def run_status_migration_matrix(spark: SparkSession, d: str) -> DataFrame:
+    return snapshots.status_migration_matrix(table(spark, d, "bp_value_report"))
+
+
 def run_collapse_runs(spark: SparkSession, d: str) -> DataFrame:
     return snapshots.collapse_runs(table(spark, d, "bp_value_report"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.jsonschema import leaf_paths, spark_schema
 from tidewater.operators import requests as R
-from tidewater.session import table
+from tidewater.session import new_work_dir, stored, table
 
 V1_CONTRACT = "contracts/request_v1.schema.json"
 V2_CONTRACT = "contracts/request_v2.schema.json"
@@ -102,7 +102,8 @@ def run_credit_decision_model(spark: SparkSession, d: str) -> DataFrame:
     from tidewater.operators.model import credit_decision_model
     docs = table(spark, d, "request_docs")
     parsed = R.parse_documents(docs, request_schema(spark, d), keep=R.KEEP_FEATURES)
-    feats = R.decision_features(parsed).join(docs.select("path", "doc_id"), "path")
+    # Stored, as each stage of the fit reads them.
+    feats = stored(R.decision_features(parsed, "doc_id"), "features")
     return credit_decision_model(feats, F.col("doc_id") % 2 == 0)
 
 
@@ -117,11 +118,10 @@ def pseudonym_key() -> bytes:
 def run_pseudonymize_credit_requests(spark: SparkSession, d: str, key: bytes | None = None,
                                      out_dir: str | None = None) -> DataFrame:
     from tidewater.functions.pseudonyms import pseudonym_column, pseudonymize_documents
-    from tidewater.session import new_work_dir
     key = key or pseudonym_key()
     parsed = R.parse_documents(table(spark, d, "request_docs"), request_schema(spark, d))
     ok = parsed.where(~F.col("is_corrupt")).select("path", "doc")
     out_dir = out_dir or new_work_dir(spark, "pseudonymized-requests")
     pseudonymize_documents(ok, "doc", R.PII_PATHS, key).write.mode("overwrite").parquet(out_dir)
-    occ = R.pii_occurrences(parsed)
+    occ = R.pii_occurrences(_parsed(spark, d, R.PII_PATHS))
     return occ.withColumn("pseudonym", pseudonym_column(F.col("original"), key))
