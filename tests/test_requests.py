@@ -6,6 +6,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.pseudonyms import pseudonym_fn
 from tidewater.operators import requests as R
@@ -115,3 +116,20 @@ def test_pseudonymized_documents_change_only_chosen_fields(spark, sf001, workdir
     a = scrub(written).orderBy("path").collect()
     b = scrub(original).orderBy("path").collect()
     assert a == b
+
+
+def test_personal_data_is_found_at_every_level(spark):
+    # Made-up partner data.
+    body = {"requests": [{"borrowerUnits": [{"businessPartners": [
+        {"firstName": "Ada", "lastName": None, "bureauDisclosure": {"bureauLastName": "Ohm"},
+         "proposalAndContracts": [{"contract": {"iban": None}}, None, {"contract": {"iban": "XX00 1"}}]},
+        {"lastName": "Volt", "proposalAndContracts": None}]}]}]}
+    schema = StructType.fromDDL(
+        "requests array<struct<borrowerUnits: array<struct<businessPartners: array<struct<firstName: string, lastName: string, "
+        "bureauDisclosure: struct<bureauFirstName: string, bureauLastName: string>, "
+        "proposalAndContracts: array<struct<contract: struct<iban: string>>>>>>>>>")
+    docs = spark.createDataFrame([("a", json.dumps(body)), ("b", "{")], "path string, body string")
+    found = {(r.field_path.removeprefix(R.BP + "."), r.position, r.original)
+             for r in R.pii_occurrences(R.parse_documents(docs, schema, keep=R.PII_PATHS)).collect()}
+    assert found == {("firstName", "0.0.0", "Ada"), ("bureauDisclosure.bureauLastName", "0.0.0", "Ohm"), ("lastName", "0.0.1", "Volt"),
+                     ("proposalAndContracts.contract.iban", "0.0.0.2", "XX00 1")}
