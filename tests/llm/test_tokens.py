@@ -55,14 +55,17 @@ def test_a_full_word_table_starts_anew(codec, library):
 def test_pieces_hold_all_ids_and_fill_sequences(spark, library):
     rows = [*enumerate(ODD), (3, ODD[3]), (None, "a b")]
     frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, offset int")
-    found = packing.pack_documents(frame, bpe.word_tokenizer_path()).collect()
-    expected = []
+    packed = packing.pack_documents(frame, bpe.word_tokenizer_path())
+    found = packing.packed_digests(packed).collect()
+    expected, expected_ids = [], []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), 4096)):
             part = np.array(ids[start:start + 4096], "<u4")
             expected.append((str(doc_id), piece, start, len(part), zlib.crc32(part.tobytes())))
+            expected_ids.append((str(doc_id), piece, part.tolist()))
     assert sorted((str(r.doc_id), r.piece, r.start, r.length, r.ids_crc32) for r in found) == sorted(expected)
+    assert sorted((str(r.doc_id), r.piece, r.ids) for r in packed.collect()) == sorted(expected_ids)
     sequences = defaultdict(list)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,30 +85,30 @@ def library_ids(path: str) -> WordIds:
 
 def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """The pieces of every document's ids and ``end_id``: doc_id, piece, start, length, ids_crc32.
+    """The pieces of every document's ids and ``end_id``: doc_id, piece, start, length, ids.
 
     Only documents longer than ``capacity`` are cut, after every ``capacity`` ids.
     """
     def rows_of(keys: pa.Array, texts: pa.Array) -> dict:
-        rows, pieces, starts, lengths, sums = [], [], [], [], []
+        rows, pieces, lists = [], [], []
         row = 0
         for ids, offsets in library_ids(tokenizer_path).encode(texts):
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                document = np.append(ids[a:b], end_id).astype("<u4")
-                for piece, start in enumerate(range(0, len(document), capacity)):
-                    part = document[start:start + capacity]
-                    rows.append(row)
-                    pieces.append(piece)
-                    starts.append(start)
-                    lengths.append(len(part))
-                    sums.append(zlib.crc32(part))
-                row += 1
-        return {"doc_id": keys.take(pa.array(rows, pa.int64())), "piece": pa.array(pieces, pa.int32()),
-                "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()),
-                "ids_crc32": pa.array(sums, pa.int64())}
+            ids = np.insert(ids, offsets[1:], end_id)
+            offsets = offsets + np.arange(len(offsets))
+            counts = -(-np.diff(offsets) // capacity)
+            document = np.repeat(np.arange(len(counts)), counts)
+            piece = np.arange(len(document)) - np.repeat(np.cumsum(counts) - counts, counts)
+            bounds = np.append(offsets[document] + piece * capacity, len(ids))
+            rows.append(row + document)
+            pieces.append(piece)
+            lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
+            row += len(counts)
+        piece, ids = np.concatenate(pieces), pa.concat_arrays(lists)
+        return {"doc_id": keys.take(pa.array(np.concatenate(rows))), "piece": pa.array(piece, pa.int32()),
+                "start": piece * capacity, "length": pc.list_value_length(ids).cast(pa.int64()), "ids": ids}
 
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of,
-                     "doc_id long, piece int, start long, length long, ids_crc32 long",
+                     "doc_id long, piece int, start long, length long, ids array<int>",
                      finish=lambda: library_ids(tokenizer_path).clear())
 
 
@@ -127,13 +128,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequenc
                                           "offset": pa.array([p[1] for p in placed], pa.int64())})
 
     tasks = max(1, -(-pieces.count() // pieces_per_task))
-    dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "ids_crc32", "length"))
+    dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "ids"))
     return dealt.repartition(tasks, "deal").sortWithinPartitions("deal", "doc_id", "piece").drop("deal") \
         .mapInArrow(pack, pieces.schema.simpleString()[7:-1].replace(":", " ") + ", sequence_id long, offset long")
 
 
 def pack_documents(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece of every row's whole text, with its sequence and its place there.
+    """One row per piece of every row's whole text: its ids, its sequence and its place there.
 
     Null and empty texts are the end id alone; repeated rows are packed each time; a null key stays
     null; an empty table gives no rows.
@@ -141,6 +142,24 @@ def pack_documents(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
     return pack_pieces(written(cut_pieces(frame, tokenizer_path, id_col, text_col), "token-pieces"))
 
 
+def packed_digests(packed: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, of the ids as 32-bit little-endian numbers, in place of ``ids``.
+
+    Compares packed corpora without storing their ids.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, bounds = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+            yield record_batch({"doc_id": batch.column("doc_id"), "piece": batch.column("piece"),
+                                "start": batch.column("start"), "length": batch.column("length"), "ids_crc32": sums,
+                                "sequence_id": batch.column("sequence_id"), "offset": batch.column("offset")})
+
+    return packed.mapInArrow(digest, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                     "sequence_id long, offset long")
+
+
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents in sequences of up to 4096 tokens."""
-    return pack_documents(table(spark, sf_dir, "documents"), word_tokenizer_path())
+    """All documents in sequences of up to 4096 tokens, with digests of their ids."""
+    return packed_digests(pack_documents(table(spark, sf_dir, "documents"), word_tokenizer_path()))
