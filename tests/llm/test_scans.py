@@ -94,6 +94,15 @@ def test_weak_parts_count_only_together():
     assert secrets.linked_spans(far, []) == []
 
 
+def test_key_assigned_to_a_name_is_found_beside_its_identifier():
+    # Made-up credentials.
+    identifier, key = "AKIA" + "B7" * 8, "q7W/" * 10
+    text = f"AWS_ACCESS_KEY_ID={identifier}\nAWS_SECRET_ACCESS_KEY={key}\nREGION=north"
+    found = secrets.linked_spans(text, secrets.base_spans(text))
+    assert [text[a:b] for a, _, b in found] == [key]
+    assert secrets.mask_secrets(text) == "AWS_ACCESS_KEY_ID=[credential]\nAWS_SECRET_ACCESS_KEY=[credential]\nREGION=north"
+
+
 def test_masking_leaves_clean_text_alone():
     assert secrets.mask_secrets("a clean text, password policy") == "a clean text, password policy"
     assert secrets.mask_secrets("x token=deadbeefdeadbeefdeadbeefdeadbeef y") == "x [credential] y"

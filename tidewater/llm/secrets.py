@@ -33,7 +33,7 @@ WEAK_PARTS = (
     ("endpoint", "endpoint", ("://",), re.compile(
         r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,200}")),
     ("key", "secret", ("",), re.compile(
-        r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")),
+        r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")),
 )
 # Role of a part that is reported anyway; it can confirm weak parts of other roles.
 BASE_ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"}
