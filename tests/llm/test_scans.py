@@ -103,6 +103,15 @@ def test_key_assigned_to_a_name_is_found_beside_its_identifier():
     assert secrets.mask_secrets(text) == "AWS_ACCESS_KEY_ID=[credential]\nAWS_SECRET_ACCESS_KEY=[credential]\nREGION=north"
 
 
+@pytest.mark.parametrize("inner", ["0123456789abcdef" * 2, "?token=abcdefgh12"])
+def test_address_with_a_credential_in_it_confirms_a_key(inner):
+    address, key = f"https://store.example.com/{inner}", "q7" * 20  # made up
+    text = f"{address} {key} end"
+    found = secrets.linked_spans(text, secrets.base_spans(text))
+    assert [text[a:b] for a, _, b in found] == [address, key]
+    assert secrets.mask_secrets(text) == "[credential] [credential] end"
+
+
 def test_masking_leaves_clean_text_alone():
     assert secrets.mask_secrets("a clean text, password policy") == "a clean text, password policy"
     assert secrets.mask_secrets("x token=deadbeefdeadbeefdeadbeefdeadbeef y") == "x [credential] y"

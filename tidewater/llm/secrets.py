@@ -61,7 +61,8 @@ def linked_spans(text: str, base: list[tuple[int, int, int]], scope: int = SCOPE
     """Weak parts whose scope meets the scope of a part with another role.
 
     An endpoint and a user name alone are no credential: one of the linked roles must be a secret.
-    A weak part inside a base span is that span, not a part of its own.
+    A weak part wholly inside a base span is that span, not a part of its own; an endpoint that
+    contains one is still an endpoint.
     """
     parts = [(start, end, BASE_ROLES[KINDS[kind]], None) for start, kind, end in base]
     lower = text.lower()
@@ -69,7 +70,7 @@ def linked_spans(text: str, base: list[tuple[int, int, int]], scope: int = SCOPE
         if kind == "key" and not parts or not any(sign in lower for sign in signs):
             continue
         parts += [(m.start(), m.end(), role, KINDS.index(kind)) for m in pattern.finditer(text)
-                  if not any(s < m.end() and m.start() < e for s, _, e in base)]
+                  if not any(s <= m.start() and m.end() <= e for s, _, e in base)]
     parts.sort(key=lambda p: p[:2])
     kept, last = set(), {}
     # Merge join of the sorted intervals: the farthest end of each role so far decides for what follows,
