@@ -112,6 +112,13 @@ def test_address_with_a_credential_in_it_confirms_a_key(inner):
     assert secrets.mask_secrets(text) == "[credential] [credential] end"
 
 
+def test_long_address_is_covered_to_its_end():
+    address, key = "https://store.example.com/" + "part/" * 200 + "?signature=Zz9", "q7" * 20  # made up
+    text = f"{address} {key} end"
+    assert [text[a:b] for a, _, b in secrets.linked_spans(text, [])] == [address, key]
+    assert secrets.mask_secrets(text) == "[credential] [credential] end"
+
+
 def test_masking_leaves_clean_text_alone():
     assert secrets.mask_secrets("a clean text, password policy") == "a clean text, password policy"
     assert secrets.mask_secrets("x token=deadbeefdeadbeefdeadbeefdeadbeef y") == "x [credential] y"

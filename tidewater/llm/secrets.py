@@ -31,7 +31,7 @@ WEAK_PARTS = (
     ("user", "identifier", ("user", "login", "client"), re.compile(
         r"(?:user(?:name)?|login|client_?id)\x20{0,3}[:=]\x20{0,3}[\"']?[A-Za-z0-9_.@-]{3,64}", re.IGNORECASE | re.ASCII)),
     ("endpoint", "endpoint", ("://",), re.compile(
-        r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,200}")),
+        r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,}")),
     ("key", "secret", ("",), re.compile(
         r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")),
 )
