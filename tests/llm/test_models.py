@@ -35,6 +35,15 @@ def test_quality_of_odd_rows(odd_rows):
     assert quality.fit_quality([], []).score("a") == 0.5
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    opening = "The same opening stands before every text. " * 500
+    texts = {1: opening + "A plain sentence about the harbour. " * 800, 0: opening + "BUY!! NOW!! CHEAP!! " * 1400}
+    rows = [(i, f"{texts[i // 2 % 2]}{i}", i // 2 % 2) for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality(frame.drop("quality"), frame.drop("text"))
+    assert model.score(texts[1]) > 0.9 and model.score(texts[0]) < 0.1
+
+
 def test_language_on_held_out_documents(spark, sf0001):
     tables = os.path.join(os.path.dirname(sf0001), "sf0.01")
     found = languages.run_languages(spark, tables).join(table(spark, tables, "documents"), "doc_id").where("held_out")

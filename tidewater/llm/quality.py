@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import keyed_texts, map_texts
 from tidewater.session import table
 
-# Training reads at most so many texts of each label, and so many characters of each text.
+# Training reads at most so many texts of each label; a text gives the dictionaries about so many pieces at most.
 SAMPLE_PER_LABEL = 3000
-SAMPLE_CHARS = 16_384
+SAMPLE_PIECES = 8
 # Texts are compressed in pieces: within longer ones, the text itself outweighs the dictionary.
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 65_536
@@ -78,20 +78,33 @@ def fit_quality(texts: list[str], labels: list[int], shares: tuple[float, float]
     sees texts that the dictionaries don't hold. ``shares`` are the labels' shares (bad, good) in the
     corpus, to which the probabilities refer. A label without texts gives an empty dictionary.
     """
-    y = np.array(labels)
+    y = np.array(labels, int)
     own = np.arange(len(y)) % 2 == 0
-    model = QualityModel(*(_dictionary([texts[i] for i in np.flatnonzero(own & (y == k))]) for k in (1, 0)), np.zeros(6))
-    rest = np.flatnonzero(~own)
-    if len(rest):
-        counts = np.bincount(y[rest], minlength=2)
-        weight = np.array([s / max(c, 1) for s, c in zip(shares, counts)])[y[rest]] * len(rest)
-        model.weights = fit_logistic(np.array([model.features(texts[i]) for i in rest]), y[rest], weight)
+    model = _with_dictionaries([sample_pieces(texts[i]) for i in np.flatnonzero(own)], y[own])
+    _calibrate(model, [model.features(texts[i]) for i in np.flatnonzero(~own)], y[~own], shares)
     return model
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A dictionary of pieces taken evenly from all texts."""
-    pieces = [raw[i:i + PIECE_BYTES] for raw in map(str.encode, texts) for i in range(0, len(raw), 4 * PIECE_BYTES)]
+def sample_pieces(text: str) -> list[bytes]:
+    """Pieces taken evenly from the whole text."""
+    raw = text.encode()
+    step = max(4 * PIECE_BYTES, -(-len(raw) // SAMPLE_PIECES))
+    return [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), step)]
+
+
+def _with_dictionaries(pieces: list[list[bytes]], y: np.ndarray) -> QualityModel:
+    """A model without weights from the pieces of each text and the texts' labels."""
+    return QualityModel(*(_dictionary([p for i in np.flatnonzero(y == k) for p in pieces[i]]) for k in (1, 0)), np.zeros(6))
+
+
+def _calibrate(model: QualityModel, features: list[list[float]], y: np.ndarray, shares: tuple[float, float]) -> None:
+    if len(y):
+        counts = np.bincount(y, minlength=2)
+        weight = np.array([s / max(c, 1) for s, c in zip(shares, counts)])[y] * len(y)
+        model.weights = fit_logistic(np.array(features), y, weight)
+
+
+def _dictionary(pieces: list[bytes]) -> bytes:
     if len(pieces) < LEAST_PIECES:
         return b"".join(pieces)[:DICTIONARY_BYTES]
     return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, level=LEVEL).as_bytes()
@@ -105,9 +118,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, learnable: Column | None = None) -> QualityModel:
-    """Fit on a bounded sample of the labelled ``documents``: the first by hash of their ids.
+    """Fit as ``fit_quality`` on a bounded sample of the labelled ``documents``: the first by hash of their ids.
 
-    ``learnable`` is a condition on ``id``. Rows without a label are left out.
+    Tasks read the sampled texts whole; only pieces and features of them come to the driver. ``learnable`` is a condition on ``id``. Rows without a label are left out.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int").alias("quality")) \
         .where("quality in (0, 1)").dropDuplicates(["id"])
@@ -120,11 +133,25 @@ def train_quality(documents: DataFrame, labels: DataFrame, learnable: Column | N
         part = known.where(F.col("quality") == quality).orderBy(order, "id").limit(SAMPLE_PER_LABEL)
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most 2 * SAMPLE_PER_LABEL ids are broadcast; the texts never shuffle.
-    rows = keyed_texts(documents, "doc_id", "text").join(F.broadcast(chosen), "id") \
-        .select("id", "quality", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow().sort_by("id")
-    total = max(1, sum(counts.values()))
-    return fit_quality(rows["text"].to_pylist(), rows["quality"].to_pylist(),
-                       tuple(counts.get(k, 0) / total for k in (0, 1)))
+    texts = keyed_texts(documents, "doc_id", "text")
+    rows = map_texts(texts.join(F.broadcast(chosen.select("id")), "id").select("id", "text"),
+                     lambda ids, texts: {"id": ids, "pieces": pa.array(map(sample_pieces, texts.to_pylist()), pa.list_(pa.binary()))},
+                     "id long, pieces array<binary>").toArrow().sort_by("id")
+    label = {r["id"]: r["quality"] for r in chosen.collect()}
+    ids = rows["id"].to_pylist()
+    rest = sorted(set(ids))[1::2]
+    calibrating = set(rest)
+    own = [i for i, x in enumerate(ids) if x not in calibrating]
+    model = _with_dictionaries(rows["pieces"].take(pa.array(own, pa.int64())).to_pylist(), np.array([label[ids[i]] for i in own], int))
+    if rest:
+        others = documents.sparkSession.createDataFrame([(x,) for x in rest], "id long")
+        found = map_texts(texts.join(F.broadcast(others), "id").select("id", "text"),
+                          lambda ids, texts: {"id": ids, "features": pa.array(map(model.features, texts.to_pylist()), pa.list_(pa.float64()))},
+                          "id long, features array<double>").toArrow().sort_by("id")
+        total = max(1, sum(counts.values()))
+        _calibrate(model, found["features"].to_pylist(), np.array([label[x] for x in found["id"].to_pylist()], int),
+                   (counts.get(0, 0) / total, counts.get(1, 0) / total))
+    return model
 
 
 def score_quality(frame: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
