@@ -36,16 +36,19 @@ def return_memory() -> None:
 
 
 def map_texts(texts: DataFrame, rows_of: Callable[[pa.Array, pa.Array], dict], schema: str,
-              finish: Callable[[], None] | None = None) -> DataFrame:
+              finish: Callable[[], None] | None = None, most_bytes: int | None = None) -> DataFrame:
     """Apply ``rows_of(ids, texts)`` to every Arrow batch of a ``keyed_texts`` frame.
 
     ``rows_of`` returns the columns of ``schema`` by name. A task's memory is bounded by one batch and
-    what ``rows_of`` keeps; ``finish`` frees that at the end of the task.
+    what ``rows_of`` keeps; ``finish`` frees that at the end of the task. With ``most_bytes``, ``rows_of``
+    gets slices of about so much text, for results that are as large as the text.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield record_batch(rows_of(batch.column(0), batch.column(1)))
+                ids, column = batch.column(0), batch.column(1)
+                for first, after in portions(column, most_bytes) if most_bytes else [(0, len(column))]:
+                    yield record_batch(rows_of(ids[first:after], column[first:after]))
         if finish is not None:
             finish()
         return_memory()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import word_tokenizer_path
-from tidewater.llm.common import keyed_texts, map_texts, record_batch, written
+from tidewater.llm.common import PORTION_BYTES, keyed_texts, map_texts, record_batch, written
 from tidewater.llm.word_ids import WordIds
 from tidewater.session import table
 
@@ -29,6 +29,8 @@ END_ID = 1
 OPEN_SEQUENCES = 512
 # Each packing task gets about so many pieces; its last open sequences are the only ones left unfilled.
 PIECES_PER_TASK = 100_000
+# Packed pieces go back to Spark in batches of so many, which bounds the memory for their ids.
+BATCH_PIECES = 1000
 
 
 class OpenSequences:
@@ -109,7 +111,7 @@ def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
 
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of,
                      "doc_id long, piece int, start long, length long, ids array<int>",
-                     finish=lambda: library_ids(tokenizer_path).clear())
+                     finish=lambda: library_ids(tokenizer_path).clear(), most_bytes=PORTION_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,
@@ -124,8 +126,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequenc
         for batch in batches:
             placed = [opened.place(n) for n in batch.column("length").to_pylist()]
             columns = dict(zip(batch.schema.names, batch.columns))
-            yield record_batch(columns | {"sequence_id": pa.array([p[0] for p in placed], pa.int64()),
-                                          "offset": pa.array([p[1] for p in placed], pa.int64())})
+            packed = record_batch(columns | {"sequence_id": pa.array([p[0] for p in placed], pa.int64()),
+                                             "offset": pa.array([p[1] for p in placed], pa.int64())})
+            yield from (packed.slice(i, BATCH_PIECES) for i in range(0, len(placed), BATCH_PIECES))
 
     tasks = max(1, -(-pieces.count() // pieces_per_task))
     dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "ids"))
