@@ -72,6 +72,19 @@ def record_batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
 
 
+def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after another, and the offsets between texts."""
+    _, offsets, data = texts.cast(pa.string()).buffers()
+    at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None else np.zeros(0, np.uint8)
+    return raw, at - at[0]
+
+
+def string_array(raw: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The texts that lie in UTF-8 bytes between ``offsets``."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw))
+
+
 def written(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` to a new folder of the shared scratch space and read it back.
 
@@ -82,11 +95,12 @@ def written(frame: DataFrame, purpose: str, partition_by: str | None = None) ->
     path = new_work_dir(spark, purpose)
     writer = frame.write.partitionBy(partition_by) if partition_by else frame.write
     writer.parquet(path)
-    _delete_at_exit(spark, path)
+    deleted_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _delete_at_exit(spark: SparkSession, path: str) -> None:
+def deleted_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session made deleted when its JVM ends."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)

@@ -30,11 +30,13 @@ class WordIds:
     Beyond ``most_words`` the table starts anew, which bounds its memory and costs only repeated
     work. With ``lower_case``, A-Z are lowered first, for tokenizers that ignore case.
     ``special_sign`` is a text that all special tokens hold; where it occurs, case is kept.
+    ``split`` cuts texts into words: at white space, unless the tokenizer keeps that.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 lower_case: bool = False, special_sign: str = "<", most_words: int = 1_000_000):
-        self.encode_words, self.most_words = encode_words, most_words
+                 lower_case: bool = False, special_sign: str = "<", most_words: int = 1_000_000,
+                 split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace):
+        self.encode_words, self.most_words, self.split = encode_words, most_words, split
         self.lower_case, self.special_sign = lower_case, special_sign
         self.clear()
 
@@ -50,7 +52,7 @@ class WordIds:
     def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.lower_case and not pc.any(pc.match_substring(texts, self.special_sign)).as_py():
             texts = pc.ascii_lower(texts)
-        words = pc.ascii_split_whitespace(texts)
+        words = self.split(texts)
         offsets = words.offsets.to_numpy()
         coded = words.values.dictionary_encode()
         places = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
