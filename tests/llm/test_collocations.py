@@ -42,12 +42,12 @@ def _texts(n):
              "".join(words[rng.integers(len(words))] + ends[rng.integers(len(ends))] for _ in range(rng.integers(60)))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("words_per_task", [50, 3_000_000])
-def test_phrases_are_those_of_a_plain_count(spark, words_per_task):
+@pytest.mark.parametrize("bytes_per_task", [300, 20_000_000])
+def test_phrases_are_those_of_a_plain_count(spark, bytes_per_task):
     rows = _texts(150) + [("en", None), (None, ""), ("en", " . ")] + [("fr", "one two three four five six seven")] * 7 \
         + [("en", "so it is " * 2000)]
     frame = spark.createDataFrame([(t, x, 1) for x, t in rows], "text string, lang string, n int")
-    found = collocations.find_collocations(frame, least=5, most=40, words_per_task=words_per_task).collect()
+    found = collocations.find_collocations(frame, least=5, most=40, bytes_per_task=bytes_per_task).collect()
     assert sorted(map(tuple, found)) == expected(rows, 5, 5, 40)
 
 

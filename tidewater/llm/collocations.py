@@ -11,9 +11,7 @@ phrases at the border of a task's range can go on in the next task; their counts
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,95 +19,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import portions, raw_text, record_batch, return_memory, string_array, written
+from tidewater.llm.common import PORTION_BYTES, lang_portions, lowered_words, raw_text, record_batch, return_memory, written
 from tidewater.session import table
 
 LONGEST_PHRASE = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANG = 2000
 NO_LANG = "und"
-# Text of about so many bytes is cut into suffixes at a time; equal ones are sent once.
-PORTION_BYTES = 4 << 20
-# Words of text for each sorting task: about 24 bytes of memory for a word. Raise it with the executors' memory.
-WORDS_PER_TASK = 3_000_000
-# Bits of the filter of frequent words: 8 MB at any corpus size. As it fills up, more rare words pass to the sort.
-FILTER_BITS = 1 << 26
-_BITMAP_BITS = 32_768  # of one value of Spark's bitmap functions
+# Text for each sorting task: about four times as much memory. Raise it with the executors' memory.
+BYTES_PER_TASK = 20_000_000
 
 _BLANK = np.isin(np.arange(256), list(b" \t"))
 _PIECE_END = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
-_LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """All words with A-Z lowered, and for each a number that rises from one piece of text to the next."""
     raw, offsets = raw_text(texts)
     ends = _PIECE_END[raw]
-    inside = ~(ends | _BLANK[raw])
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    begins = offsets[:-1][np.diff(offsets) > 0]
-    first[begins] = inside[begins]
-    starts = np.flatnonzero(first)
-    piece = np.cumsum(ends)[starts] + np.searchsorted(begins, starts, side="right")
-    places = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
-    return string_array(_LOWERED[raw[inside]], places), piece
+    words, starts = lowered_words(raw, offsets, _PIECE_END | _BLANK)
+    return words, np.cumsum(ends)[starts] + np.searchsorted(offsets, starts, side="right")
 
 
-def _lang_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """Portions of texts in one language, from batches of (lang, text)."""
-    for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        for code, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column(1).filter(pc.equal(langs.indices, code))
-            for first, after in portions(texts, PORTION_BYTES):
-                yield lang, texts[first:after]
+def cut_suffixes(texts: DataFrame, longest: int) -> DataFrame:
+    """lang, suffix and n of a frame (lang, text): up to ``longest`` words from every word on.
 
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """lang, phrase and n of every word of a frame (lang, text)."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, portion in _lang_texts(batches):
-            found = split_words(portion)[0].value_counts()
-            yield record_batch({"lang": pa.repeat(lang, len(found)), "phrase": found.field(0), "n": found.field(1)})
-        return_memory()
-
-    return texts.mapInArrow(counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def word_filter(frequent: DataFrame) -> np.ndarray:
-    """A bitmap that all words of ``frequent`` (lang, phrase) pass, and few others."""
-    slot = F.crc32(F.concat(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))).bitwiseAND(FILTER_BITS - 1)
-    parts = frequent.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / _BITMAP_BITS).alias("part")) \
-        .agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS).alias("bits")).toArrow()
-    bitmap = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        bitmap[part] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
-
-
-def cut_suffixes(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
-    """lang, suffix and n: up to ``longest`` words from every word on, each followed by a space.
-
-    A rare word can't be part of a frequent phrase, so suffixes end before it. Those of one word are left out.
+    Each word is followed by a space, so that in byte order all suffixes with the same leading words lie
+    together. Equal suffixes of a portion of text are one row.
     """
-    bitmap = texts.sparkSession.sparkContext.broadcast(word_filter(frequent))
-
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, portion in _lang_texts(batches):
-            words, piece = split_words(portion)
+        for lang, rows in lang_portions(batches, PORTION_BYTES):
+            words, piece = split_words(rows.column("text"))
             if not len(words):
                 continue
             coded = words.dictionary_encode()
-            distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-            slots = np.fromiter(map(zlib.crc32, distinct, repeat(zlib.crc32(lang.encode()))), np.int64, len(distinct)) & (FILTER_BITS - 1)
-            codes = coded.indices.to_numpy()
-            passes = (bitmap.value[slots >> 3] >> (slots & 7) & 1 == 1)[codes]
-            new_run = np.r_[True, (piece[1:] != piece[:-1]) | ~passes[1:] | ~passes[:-1]]
-            run_ends = np.append(np.flatnonzero(new_run)[1:], len(codes))[np.cumsum(new_run) - 1]
-            lengths = np.minimum(run_ends - np.arange(len(codes)), longest)
-            at = np.flatnonzero(lengths > 1)
-            parts = [coded.dictionary.take(pa.array(codes[np.minimum(at + k, len(codes) - 1)], mask=lengths[at] <= k))
+            codes, at = coded.indices.to_numpy(), np.arange(len(words))
+            piece_ends = np.searchsorted(piece, piece, side="right")
+            parts = [coded.dictionary.take(pa.array(codes[np.minimum(at + k, len(codes) - 1)], mask=at + k >= piece_ends))
                      for k in range(longest)]
             found = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip").value_counts()
             yield record_batch({"lang": pa.repeat(lang, len(found)), "suffix": found.field(0), "n": found.field(1)})
@@ -151,7 +97,7 @@ def sort_suffixes(words: np.ndarray, weights: np.ndarray, least: int) -> Iterato
 
 
 def count_phrases(suffixes: DataFrame, least: int, n_tasks: int, longest: int) -> DataFrame:
-    """lang, phrase and n of the phrases of two words and more that occur ``least`` times."""
+    """lang, phrase and n of all words and phrases that occur ``least`` times; the empty phrase counts all words."""
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, int] = {}
         rows, weights, borders = [], [], []
@@ -182,7 +128,7 @@ def count_phrases(suffixes: DataFrame, least: int, n_tasks: int, longest: int) -
         names = list(numbers)
         found = {}
         for row, depth, n in sort_suffixes(words, counts, least):
-            if depth > 2:
+            if depth > 1:
                 found[tuple(words[row, :depth].tolist())] = n
         # What the first and the last suffix begin with may go on in another task, so any count of it matters.
         by_bytes = sorted(borders, key=lambda b: (b[0].encode(), b[1].encode()))
@@ -191,30 +137,33 @@ def count_phrases(suffixes: DataFrame, least: int, n_tasks: int, longest: int) -
             same = np.ones(len(words), bool)
             for depth, number in enumerate(key, start=1):
                 same &= words[:, depth - 1] == number
-                if depth > 2:
+                if depth > 1:
                     found[tuple(key[:depth])] = int(counts[same].sum())
+        for number in np.unique(words[:, 0]).tolist():
+            found[number,] = int(counts[words[:, 0] == number].sum())
         yield record_batch({"lang": pa.array([names[k[0]][1:] for k in found], pa.string()),
                             "phrase": pa.array([" ".join(names[i] for i in k[1:]) for k in found], pa.string()),
                             "n": pa.array(found.values(), pa.int64())})
         return_memory()
 
     return suffixes.repartitionByRange(n_tasks, "lang", "suffix").mapInArrow(phrases, "lang string, phrase string, n long") \
-        .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _words(start: Column | int, n: Column | int) -> Column:
     return F.array_join(F.slice("words", F.lit(start), F.lit(n).cast("int")), " ")
 
 
-def score_phrases(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
-    """lang, phrase, a, l, r, n and score of each phrase, at the cut that scores lowest.
+def score_phrases(counts: DataFrame) -> DataFrame:
+    """lang, phrase, a, l, r, n and score of each phrase of two words and more, at the cut that scores lowest.
 
     A phrase with count a, cut into parts with counts l and r, scores 1000 * a * n / (l * r), rounded down,
     where n is the number of words of the language: 1000 means as often as by chance. The decimals
     hold 38 digits, enough for counts up to 10^15.
     """
-    counts = phrases.unionByName(words)
-    cuts = phrases.withColumn("words", F.split("phrase", " ")).withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))) \
+    totals = counts.where("phrase = ''").select("lang", "n")
+    cuts = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1) \
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))) \
         .select("lang", "phrase", F.col("n").alias("a"), "k", _words(1, F.col("k")).alias("left"),
                 _words(F.col("k") + 1, F.size("words")).alias("right"))
     parted = cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"]) \
@@ -228,7 +177,7 @@ def score_phrases(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> Da
 
 def find_collocations(frame: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = LEAST_COUNT,
                       longest: int = LONGEST_PHRASE, most: int = PHRASES_PER_LANG,
-                      words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+                      bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """The ``most`` strongest phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     Phrases have 2 to ``longest`` words, don't cross punctuation or line breaks, and occur ``least`` times
@@ -238,17 +187,13 @@ def find_collocations(frame: DataFrame, lang_col: str = "lang", text_col: str =
     """
     texts = frame.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANG)).alias("lang"),
                          F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    every = written(count_words(texts), "word-counts")
-    totals = every.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = every.where(F.col("n") >= least)
-    n_words = every.agg(F.sum("n")).first()[0] or 0
-    suffixes = cut_suffixes(texts, words, longest)
-    phrases = written(count_phrases(suffixes, least, 1 + n_words // words_per_task, longest), "phrase-counts")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    phrases = written(count_phrases(cut_suffixes(texts, longest), least, 1 + n_bytes // bytes_per_task, longest), "phrase-counts")
     split = phrases.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 2)
     inner = split.select("lang", "n", F.explode(F.array(_words(1, F.size("words") - 1), _words(2, F.size("words")))).alias("phrase"))
     # A longer phrase is as frequent only if all phrases between are, so one more word is enough to look at.
     covered = inner.groupBy("lang", "phrase").agg(F.max("n").alias("n"))
-    scored = score_phrases(phrases, words, totals).join(
+    scored = score_phrases(phrases).join(
         covered.select("lang", "phrase", F.col("n").alias("a")), ["lang", "phrase", "a"], "left_anti")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most) \

@@ -16,6 +16,7 @@ from tidewater.session import new_work_dir
 
 # Numpy work on words and shingles goes over so much text at a time, which bounds a worker's memory.
 PORTION_BYTES = 4 << 20
+_LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def keyed_texts(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -66,6 +67,31 @@ def portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[tuple
         first = after
 
 
+def lang_portions(batches: Iterator[pa.RecordBatch], most_bytes: int = PORTION_BYTES) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Slices of rows in one language with about ``most_bytes`` of text, from batches with ``lang`` and ``text``."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            rows = batch.filter(pc.equal(langs.indices, code))
+            for first, after in portions(rows.column("text"), most_bytes):
+                yield lang, rows.slice(first, after - first)
+
+
+def lowered_words(raw: np.ndarray, offsets: np.ndarray, outside: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """All words of the texts that ``raw_text`` gives, A-Z lowered, and the places of their first bytes.
+
+    ``outside`` tells for each of the 256 bytes whether it parts words; no word crosses texts.
+    """
+    inside = ~outside[raw]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    first[begins] = inside[begins]
+    starts = np.flatnonzero(first)
+    places = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
+    return string_array(_LOWERED[raw[inside]], places), starts
+
+
 def record_batch(columns: dict) -> pa.RecordBatch:
     """A record batch from a dictionary of Arrow arrays, numpy arrays or lists."""
     arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]
