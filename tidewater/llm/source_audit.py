@@ -12,13 +12,18 @@ for the terms that neither has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import deleted_at_exit, written
+from tidewater.llm.common import (
+    deleted_at_exit, lang_portions, lowered_words, raw_text, record_batch, return_memory, written,
+)
 from tidewater.session import new_work_dir, table
 
 LEAST_DOCUMENTS = 10
@@ -27,7 +32,7 @@ TOP_TERMS = 10
 VOCABULARY_SIZE = 2**31 - 1
 # Terms are dealt over groups of about so many for comparing pairs of sources.
 TERMS_PER_GROUP = 4096
-_NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _SHARE = "1 + (1000000000 * (cast({count} AS decimal(18)) + 2)) div (cast(n AS decimal(18)) + 2 * v)"
 
 
@@ -36,11 +41,19 @@ def term_lists(frame: DataFrame, lang_col: str, source_col: str, text_col: str)
 
     With the language in front, one vocabulary holds those of all languages apart.
     """
-    lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col, text_col))
-    terms = F.array_remove(F.split(text, _NO_TERM), "")
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return frame.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")) \
-        .withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(" "), F.translate(t, upper, lower))))
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in lang_portions(batches):
+            raw, offsets = raw_text(rows.column("text"))
+            words, starts = lowered_words(raw, offsets, _NO_LETTER)
+            coded = words.dictionary_encode()
+            terms = pc.binary_join_element_wise(lang, coded.dictionary, " ").take(coded.indices)
+            yield record_batch({"lang": rows.column("lang"), "source": rows.column("source"), "terms": pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(starts, offsets), pa.int32()), terms)})
+        return_memory()
+
+    columns = {"lang": lang_col, "source": source_col, "text": text_col}
+    return frame.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for name, c in columns.items())) \
+        .mapInArrow(lists, "lang string, source string, terms array<string>")
 
 
 def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
