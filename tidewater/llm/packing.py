@@ -7,10 +7,8 @@ closed for a new one.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import word_tokenizer_path
+from tidewater.llm.bpe import codec, word_tokenizer_path
 from tidewater.llm.common import PORTION_BYTES, keyed_texts, map_texts, record_batch, written
-from tidewater.llm.word_ids import WordIds
 from tidewater.session import table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 OPEN_SEQUENCES = 512
-# Each packing task gets about so many pieces; its last open sequences are the only ones left unfilled.
-PIECES_PER_TASK = 100_000
+# Each packing task gets about so many tokens; its last open sequences are the only ones left unfilled.
+TOKENS_PER_TASK = 100_000_000
 # Packed pieces go back to Spark in batches of so many, which bounds the memory for their ids.
 BATCH_PIECES = 1000
 
@@ -68,23 +65,6 @@ class OpenSequences:
         return number
 
 
-@lru_cache(maxsize=2)
-def library_ids(path: str) -> WordIds:
-    """Word ids from the tokenizers library; each worker process loads a file once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are parallel already
-    from tokenizers import Tokenizer
-
-    tool = Tokenizer.from_file(path)
-    tool.no_truncation()
-    tool.no_padding()
-
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tool.encode_batch_fast(words, add_special_tokens=False)]
-        return (np.fromiter((i for x in ids for i in x), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)))
-
-    return WordIds(encode_words, lower_case=True)
-
-
 def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document's ids and ``end_id``: doc_id, piece, start, length, ids.
@@ -94,7 +74,7 @@ def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
     def rows_of(keys: pa.Array, texts: pa.Array) -> dict:
         rows, pieces, lists = [], [], []
         row = 0
-        for ids, offsets in library_ids(tokenizer_path).encode(texts):
+        for ids, offsets in codec(tokenizer_path).words.encode(texts):
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             counts = -(-np.diff(offsets) // capacity)
@@ -111,11 +91,11 @@ def cut_pieces(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
 
     return map_texts(keyed_texts(frame, id_col, text_col), rows_of,
                      "doc_id long, piece int, start long, length long, ids array<int>",
-                     finish=lambda: library_ids(tokenizer_path).clear(), most_bytes=PORTION_BYTES)
+                     finish=lambda: codec(tokenizer_path).words.clear(), most_bytes=PORTION_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,
-                pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+                tokens_per_task: int = TOKENS_PER_TASK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which need the columns of ``cut_pieces``.
 
     Pieces are dealt evenly over the tasks and arrive in the order of a hash, so that long and
@@ -130,7 +110,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequenc
                                              "offset": pa.array([p[1] for p in placed], pa.int64())})
             yield from (packed.slice(i, BATCH_PIECES) for i in range(0, len(placed), BATCH_PIECES))
 
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
+    tasks = 1 + (pieces.agg(F.sum("length")).first()[0] or 0) // tokens_per_task
     dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "ids"))
     return dealt.repartition(tasks, "deal").sortWithinPartitions("deal", "doc_id", "piece").drop("deal") \
         .mapInArrow(pack, pieces.schema.simpleString()[7:-1].replace(":", " ") + ", sequence_id long, offset long")
