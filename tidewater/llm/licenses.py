@@ -70,12 +70,14 @@ def parse_expression(text: str) -> list[str]:
     Reads as far as the expression is well formed, so that prose after it does no harm; an
     expression with no licence, or with unbalanced brackets, gives an empty list.
     """
-    output, stack, complete = [], [], []
+    output, stack, n_open = [], [], 0
+    n_complete, rest = 0, []  # what was output, and still to come, when the expression was last complete
     expect_licence = True
     for token in _TOKEN.findall(text):
         if expect_licence:
             if token == "(":
                 stack.append(token)
+                n_open += 1
                 continue
             if token == ")" or token in _OPERATORS:
                 break
@@ -87,6 +89,7 @@ def parse_expression(text: str) -> list[str]:
             if not stack:
                 break
             stack.pop()
+            n_open -= 1
         elif token in _OPERATORS:
             while stack and stack[-1] != "(" and _OPERATORS[stack[-1]] >= _OPERATORS[token]:
                 output.append(stack.pop())
@@ -94,9 +97,9 @@ def parse_expression(text: str) -> list[str]:
             expect_licence = True
         else:
             break
-        if not expect_licence and "(" not in stack:
-            complete = output + stack[::-1]
-    return complete
+        if not expect_licence and not n_open:
+            n_complete, rest = len(output), stack[::-1]
+    return output[:n_complete] + rest
 
 
 def evaluate_expression(postfix: list[str]) -> tuple[set[str], float]:
@@ -141,7 +144,7 @@ def scan_text(text: str, phrases: ahocorasick.Automaton) -> tuple:
     places, base, labels, tagged = [], set(), set(), False
     for end, phrase in phrases.iter(line):
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            places.append(end - len(phrase))
             base.add(BASE_PHRASES[phrase])
         elif phrase == IDENTIFIER_TAG:
             tagged = True
@@ -156,7 +159,8 @@ def scan_text(text: str, phrases: ahocorasick.Automaton) -> tuple:
             expressions.append(" ".join(postfix))
     # An identifier states the licence; a named notice nearly does; several agreeing places add to it.
     score = 1.0 if expressions else 1 - 0.2 ** min(len(places) + len(labels), 8) if places or labels else 0.0
-    return (len(words), len(places), min(places, default=None), max(places, default=None),
+    first, last = (line.count(" ", 0, edge(places)) - 1 if places else None for edge in (min, max))
+    return (len(words), len(places), first, last,
             ",".join(sorted(base)), ",".join(sorted(base | labels)), score, expressions, restriction)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -29,7 +31,7 @@ MIN_ASSIGNED, MIN_ACCESS = 8, 16
 # too common to report. Unnamed keys come last: they are only looked for beside another part.
 WEAK_PARTS = (
     ("user", "identifier", ("user", "login", "client"), re.compile(
-        r"(?:user(?:name)?|login|client_?id)\x20{0,3}[:=]\x20{0,3}[\"']?[A-Za-z0-9_.@-]{3,64}", re.IGNORECASE | re.ASCII)),
+        r"(?:user(?:name)?|login|client_?id)\x20{0,3}[:=]\x20{0,3}[\"']?[A-Za-z0-9_.@-]{3,}", re.IGNORECASE | re.ASCII)),
     ("endpoint", "endpoint", ("://",), re.compile(
         r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]{4,}")),
     ("key", "secret", ("",), re.compile(
@@ -65,12 +67,13 @@ def linked_spans(text: str, base: list[tuple[int, int, int]], scope: int = SCOPE
     contains one is still an endpoint.
     """
     parts = [(start, end, BASE_ROLES[KINDS[kind]], None) for start, kind, end in base]
+    starts, reach = [s for s, _, _ in base], list(accumulate((e for _, _, e in base), max, initial=0))
     lower = text.lower()
     for kind, role, signs, pattern in WEAK_PARTS:
         if kind == "key" and not parts or not any(sign in lower for sign in signs):
             continue
         parts += [(m.start(), m.end(), role, KINDS.index(kind)) for m in pattern.finditer(text)
-                  if not any(s <= m.start() and m.end() <= e for s, _, e in base)]
+                  if m.end() > reach[bisect_right(starts, m.start())]]
     parts.sort(key=lambda p: p[:2])
     kept, last = set(), {}
     # Merge join of the sorted intervals: the farthest end of each role so far decides for what follows,
