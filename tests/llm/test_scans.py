@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tidewater.llm import licenses, secrets
+from tidewater.llm import licenses, secrets, site_lines
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASSIGNED = re.compile(r"""(?a:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -122,3 +124,29 @@ def test_long_address_is_covered_to_its_end():
 def test_masking_leaves_clean_text_alone():
     assert secrets.mask_secrets("a clean text, password policy") == "a clean text, password policy"
     assert secrets.mask_secrets("x token=deadbeefdeadbeefdeadbeefdeadbeef y") == "x [credential] y"
+
+
+def _seconds(work) -> float:
+    start = time.process_time()
+    work()
+    return time.process_time() - start
+
+
+def test_long_texts_take_time_in_proportion():
+    # Made-up log lines with credentials, and notices with a very long licence expression.
+    log = "2025-01-31 login: someone42 token=abcdefgh12345678 at https://example.org/a/b\n" * 65_000
+    assert _seconds(lambda: secrets.mask_secrets(log)) < 30
+    notices = "Under the MIT License or the Apache License, see CC BY.\n" * 80_000
+    tag = "SPDX-License-Identifier: " + " OR ".join(["MIT", "(Apache-2.0)"] * 40_000)
+    assert _seconds(lambda: licenses.scan_text(notices + tag, licenses._automaton())) < 30
+
+
+def test_long_user_names_are_masked_whole():
+    text = "login: " + "u" * 300 + " password=abcdefgh1234"  # made up for the test
+    assert secrets.mask_secrets(text) == "[credential] [credential]"
+
+
+def test_lines_of_a_small_site_are_dropped(spark):
+    pages = spark.createDataFrame([(1, "a", "menu\none"), (2, "a", "menu\ntwo"), (3, "b", "menu\nthree")], "id int, site string, text string")
+    kept = site_lines.drop_site_lines(pages, "id", F.col("site"), F.col("text")).collect()
+    assert {r.id: r.text for r in kept} == {1: "one", 2: "two", 3: "menu\nthree"}

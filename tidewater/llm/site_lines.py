@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidewater.session import table
 
 BOILERPLATE_RATIO = 0.2
-# On fewer pages than this a line isn't boilerplate, whatever its share: small sites have few pages.
-LEAST_PAGES = 3
+# A line on a single page isn't boilerplate, even where that page is the whole site.
+LEAST_PAGES = 2
 # A site's pages meet its boilerplate in so many tasks, however many pages it has.
 SITE_PARTS = 64
 
