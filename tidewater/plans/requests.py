@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.jsonschema import leaf_paths, spark_schema
 from tidewater.operators import requests as R
+from tidewater.operators.upgrade import handling_keys, upgrade_documents
 from tidewater.session import new_work_dir, stored, table
 
 V1_CONTRACT = "contracts/request_v1.schema.json"
@@ -65,6 +66,15 @@ def run_load_requests_by_json_schema(spark: SparkSession, d: str, contract: str
                          addr["countryCode"].alias("first_country"))
 
 
+def run_upgrade_request_documents(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents in the version 2 structure; returns the handling keys in what was written."""
+    schema = request_schema(spark, d)
+    out_dir = out_dir or new_work_dir(spark, "upgraded-requests")
+    upgrade_documents(table(spark, d, "request_docs"), schema, out_dir)
+    upgraded = spark.read.schema("path string, body string, part string").parquet(out_dir).where("part = 'documents'")
+    return handling_keys(R.parse_documents(upgraded, schema, keep=[f"{R.BP}.handlingKeys"]))
+
+
 def run_request_summary(spark: SparkSession, d: str) -> DataFrame:
     return R.request_summary(_parsed(spark, d, R.KEEP_SUMMARY))
 
