@@ -18,7 +18,6 @@ from tidewater.operators.records import cast_all_to_string, has_rows
 from tidewater.plans.export import export_snapshot
 from tidewater.session import local_path
 from tidewater.sinks.files import export_quoted_csv, read_csv_like, write_csv
-from tidewater.sinks.tables import compact_partitions
 from tidewater.sources import files
 
 
@@ -88,22 +87,6 @@ def test_export_in_another_process_time_zone_and_twice_a_day(spark, workdir, mon
     assert sorted(os.listdir(archive)) == ["snap_20250228.zip", "snap_20250228_2.zip"]
 
 
-def test_compaction_touches_only_named_partitions_and_never_adds_files(spark, workdir):
-    path = f"{workdir}/history"
-    spark.range(900).selectExpr("id", "concat('b ', id % 3) AS batch_id").repartition(4).write.partitionBy("batch_id").parquet(path)
-
-    def count():
-        return {p: sum(f.endswith(".parquet") for f in os.listdir(f"{path}/{p}")) for p in os.listdir(path) if "=" in p}
-
-    before = count()
-    compact_partitions(spark, path, 1 << 20, ["b 1"])
-    after = count()
-    changed = [p for p in before if before[p] != after[p]]
-    assert len(changed) == 1 and changed[0].endswith("1") and after[changed[0]] == 1
-    compact_partitions(spark, path, 1)
-    assert count() == after and spark.read.parquet(path).count() == 900
-
-
 def test_other_storage_is_no_local_path():
     assert local_path("file:///a%20b/c") == "/a b/c"
     with pytest.raises(ValueError):

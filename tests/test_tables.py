@@ -57,6 +57,55 @@ def test_compaction_keeps_rows_and_partitions(spark, workdir):
         {"b0", "b1", "b2"}
 
 
+@pytest.fixture()
+def history(spark, workdir):
+    """A registered table of three partitions with odd names, four files each; and a function that counts their files."""
+    path, name = f"{workdir}/history", f"compact_test.t_{os.path.basename(workdir).rpartition('-')[2]}"
+    rows = spark.range(900).selectExpr("id", "concat('b: ', id % 3) AS batch_id")
+    rows.repartition(4).write.partitionBy("batch_id").parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS compact_test")
+    values = ["b: 0", "b: 1", "b: 2", "none"]
+    assert tables.register_table(spark, name, path, schema=rows.schema, values=values)
+    return name, path, lambda: {r.pv: r["count"] for r in tables.table_files(spark, name).groupBy("pv").count().collect()}
+
+
+def test_compaction_touches_only_named_partitions_and_never_adds_files(spark, history):
+    name, _, files = history
+    assert files() == {"b: 0": 4, "b: 1": 4, "b: 2": 4}
+    tables.compact_partitions(spark, name, 1 << 20, ["b: 1"])
+    assert files() == {"b: 0": 4, "b: 1": 1, "b: 2": 4}
+    tables.compact_partitions(spark, name, 1)
+    assert files() == {"b: 0": 4, "b: 1": 1, "b: 2": 4} and spark.table(name).count() == 900
+
+
+def test_readers_find_all_rows_at_every_step_of_a_compaction(spark, history, monkeypatch):
+    name, _, files = history
+    seen, real = [], tables.point_partitions
+
+    def step_by_step(session, table, folders, partition_col):
+        reader = spark.table(name)  # planned before the switch, read after it
+        for value, folder in folders.items():
+            real(session, table, {value: folder}, partition_col)
+            spark.catalog.refreshTable(name)
+            seen.append((reader.count(), spark.table(name).count(), spark.table(name).distinct().count()))
+
+    monkeypatch.setattr(tables, "point_partitions", step_by_step)
+    tables.compact_partitions(spark, name, 1 << 20)
+    assert seen == [(900, 900, 900)] * 3 and set(files().values()) == {1}
+
+
+def test_a_load_after_compaction_is_visible(spark, history):
+    name, path, _ = history
+    tables.compact_partitions(spark, name, 1 << 20)
+    new = spark.createDataFrame([(1, "b: 0"), (2, "new")], "id long, batch_id string")
+    again = tables.empty_partitions(spark, path, ["b: 0", "new"], new.schema)
+    tables.append_batches(new, path)
+    tables.register_table(spark, name, path, schema=new.schema, values=["b: 0", "new"], rewritten=again)
+    assert again == ["b: 0"]
+    assert {r.batch_id: r["count"] for r in spark.table(name).groupBy("batch_id").count().collect()} == {
+        "b: 0": 1, "b: 1": 300, "b: 2": 300, "new": 1}
+
+
 def test_sized_conf_scales_with_input():
     from tidewater.session import sized_conf
     small = sized_conf(10 << 20, cores=8)
