@@ -30,45 +30,41 @@ def _zip(folder, name, members):
 
 @pytest.fixture()
 def landing(workdir):
+    """One complete batch whose ALM delivery came twice, and a sender whose batch lacks two feeds."""
     folder = os.path.join(workdir, "landing")
     os.makedirs(folder)
-    # Complete batch 20240930 with a redelivered ALM zip; incomplete batch 20241031.
-    _zip(folder, "K4711_ALM_20240930_084519660.zip", {"pl.csv": ["KEY_DATE;AMT", "2024-09-30;1", "2024-09-30;2"]})
-    _zip(folder, "K4711_ALM_20240930_094519660.zip", {"pl.csv": ["amt;key_date", "3;2024-09-30"],
-                                                    "../x.csv": ["a", "b"], "readme.txt": ["hi"]})
-    _zip(folder, "K4711_POS_CONTRIBUTION_TB_20240930_084512031.zip", {"pos.csv": ["KEY_DATE;ID"]})
-    _zip(folder, "K4711_IMP_20240930_112007415.zip", {"hgb.csv": ["KEY_DATE;ID;EXTRA", "2024-09-30;7;x"]})
-    _zip(folder, "K4711_CREDIT_20240930_084519660.zip", {"cr.csv": ["KEY_DATE;BANK", "2024-09-30;1", "2024-09-30;1"]})
-    _zip(folder, "K4711_ALM_20241031_084519660.zip", {"pl.csv": ["KEY_DATE;AMT", "2024-10-31;9"]})
-    with open(os.path.join(folder, "K4711_IMP_20241031_112007415.zip"), "wb") as fh:
+    day = "2025-06-30"
+    _zip(folder, "N3_CREDIT_20250630_050000000.zip", {"cr.csv": ["KEY_DATE;BANK", f"{day};17", f"{day};17"]})
+    _zip(folder, "N3_IMP_20250630_050100000.zip", {"hgb.csv": ["REMARK;ID;KEY_DATE", f"late;7;{day}"]})
+    _zip(folder, "N3_POS_CONTRIBUTION_TB_20250630_050200000.zip", {"pos.csv": ["KEY_DATE;ID"]})
+    _zip(folder, "N3_ALM_20250630_050300000.zip", {"pl.csv": ["KEY_DATE;AMT", f"{day};1", f"{day};2"]})
+    _zip(folder, "N3_ALM_20250630_170300000.zip", {"../pl.csv": ["KEY_DATE;AMT", f"{day};8"], "pl.csv": ["amt;key_date", f"3;{day}"], "notes.txt": ["hi"]})
+    _zip(folder, "N4_CREDIT_20250630_060000000.zip", {"cr.csv": ["KEY_DATE;BANK", f"{day};9"]})
+    with open(os.path.join(folder, "N4_ALM_20250630_060000000.zip"), "wb") as fh:
         fh.write(b"made-up bytes that are not a zip archive")
     return folder
 
 
 def test_zip_reader_skips_escaping_members(spark, landing):
-    archives = spark.createDataFrame([("K4711_ALM_20240930_094519660.zip",
-                                       os.path.join(landing, "K4711_ALM_20240930_094519660.zip")),
-                                      ("K4711_IMP_20241031_112007415.zip",
-                                       os.path.join(landing, "K4711_IMP_20241031_112007415.zip"))], "name string, path string")
-    members = {(r.member, r.line_no) for r in read_zip_members(archives).collect()}
-    assert ("pl.csv", 1) in members and ("readme.txt", 1) in members
-    assert not any(m == "../x.csv" for m, _ in members)
+    names = ["N3_ALM_20250630_170300000.zip", "N4_ALM_20250630_060000000.zip"]
+    archives = spark.createDataFrame([(n, os.path.join(landing, n)) for n in names], "name string, path string")
+    assert {(r.member, r.line_no) for r in read_zip_members(archives).collect()} == {("pl.csv", 1), ("pl.csv", 2), ("notes.txt", 1)}
 
 
 def test_loads_once_and_rerun_adds_nothing(spark, landing, workdir):
     ledger, wh = os.path.join(workdir, "ledger"), os.path.join(workdir, "wh")
-    first = {(r.batch_date, r.table_name): r.n_rows for r in
-             ingest.ingest_complete_batches(spark, landing, ledger, wh, CONTRACTS, LOAD).collect()}
-    assert first == {("20240930", "pl"): 1, ("20240930", "pos"): 0, ("20240930", "hgb"): 1, ("20240930", "cr"): 2}
-    pl = spark.read.parquet(os.path.join(wh, "pl")).collect()
+    first = {(r.sender, r.batch_date, r.table_name): r.n_rows for r in
+             ingest.ingest_complete_batches(spark, landing, ledger, wh, CONTRACTS, LOAD, database="complete_test").collect()}
+    assert first == {("N3", "20250630", t): n for t, n in {"pl": 1, "pos": 0, "hgb": 1, "cr": 2}.items()}
+    pl = spark.table("complete_test.pl").collect()
     assert [(r.KEY_DATE, r.AMT, r.filecreationts, r.creationts) for r in pl] == [
-        ("2024-09-30", "3", "2024-09-30T09:45:19.660000", "2026-01-05T10:00:00.000000")]
+        ("2025-06-30", "3", "2025-06-30T17:03:00.000000", "2026-01-05T10:00:00.000000")]
     hgb = spark.read.parquet(os.path.join(wh, "hgb")).first()
-    assert hgb.filecreationts == "2024-09-30T11:20:07.415000" and hgb.batch_id == "K4711_20240930"
+    assert hgb.ID == "7" and hgb.filecreationts == "2025-06-30T05:01:00.000000" and hgb.batch_id == "N3_20250630"
     assert ingest.ingest_complete_batches(spark, landing, ledger, wh, CONTRACTS, LOAD).count() == 0
-    assert spark.read.parquet(os.path.join(wh, "cr")).count() == 2
+    assert spark.table("complete_test.cr").count() == 2
     consumed = {r.name for r in spark.read.parquet(ledger).collect()}
-    assert "K4711_ALM_20240930_084519660.zip" in consumed and "K4711_ALM_20241031_084519660.zip" not in consumed
+    assert len(consumed) == 5 and all(n.startswith("N3_") for n in consumed)
 
 
 def test_stopped_run_reruns_without_duplicates(spark, landing, workdir, monkeypatch):
@@ -96,5 +92,6 @@ def test_pairs_load_and_compact(spark, landing, workdir):
     out = ingest.ingest_delivery_pairs(spark, landing, os.path.join(workdir, "ledger"), os.path.join(workdir, "wh"),
                                        CONTRACTS, LOAD, database="pairs_test")
     got = {(r.batch_date, r.pair_rank, r.table_name): r.n_rows for r in out.collect()}
-    assert got == {("20240930", 1, "pl"): 2, ("20240930", 1, "pos"): 0}
+    # The first ALM delivery has the only position delivery as its partner; the second one waits.
+    assert got == {("20250630", 1, "pl"): 2, ("20250630", 1, "pos"): 0}
     assert spark.table("pairs_test.pl").count() == 2

@@ -83,3 +83,26 @@ def test_landing_stream_releases_on_last_feed(spark, workdir):
     assert loaded == {("20240131", "pl"): 2, ("20240131", "pos"): 1, ("20240131", "hgb"): 1, ("20240131", "cr"): 1}
     late = [r.name for r in late_deliveries(spark, out).collect()]
     assert late == ["S_ALM_20240131_100000000.zip"]
+
+
+def test_replayed_release_still_reports_late_deliveries(spark, workdir):
+    """The stream stops between the ledger and the commit of its micro-batch, and starts again."""
+    landing, out, ckpt, ledger = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt", "ledger"))
+    os.makedirs(landing)
+    t0, hour = dt.datetime(2025, 3, 1, 8), dt.timedelta(hours=1)
+
+    def run():
+        run_landing_stream(spark, landing, ledger, out, ckpt, CONTRACTS, dt.datetime(2026, 1, 5))
+
+    for feed, member in (("POS_CONTRIBUTION_TB", "pos.csv"), ("IMP", "hgb.csv"), ("ALM", "pl.csv"), ("CREDIT", "cr.csv")):
+        _zip(landing, f"S_{feed}_20250228_080000000.zip", member, ["KEY_DATE", "2025-02-28"], t0)
+    run()
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    os.remove(os.path.join(commits, f".{last}.crc"))
+    _zip(landing, "S_ALM_20250228_100000000.zip", "pl.csv", ["KEY_DATE", "2025-02-28", "2025-02-28"], t0 + hour)
+    run()
+    assert {r.table_name: r.n_rows for r in loaded_tables(spark, out).collect()} == {"pl": 1, "pos": 1, "hgb": 1, "cr": 1}
+    assert [r.name for r in late_deliveries(spark, out).collect()] == ["S_ALM_20250228_100000000.zip"]
+    assert spark.read.parquet(f"{out}/tables/pl").count() == 1

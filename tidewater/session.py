@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (delivery names and run times
@@ -77,15 +82,33 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A work folder that is removed at the end of the block, also after an error."""
+    path = new_work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session made deleted when its JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame, purpose: str = "metadata") -> DataFrame:
     """Compute ``df`` once, as a table below the shared folder, and read it back.
 
     Meant for listings, headers and layouts that several jobs join to large tables. Spark then knows
     their true size (the files are neither compressed nor dictionary-encoded) and broadcasts them only
-    below ``spark.sql.autoBroadcastJoinThreshold``.
+    below ``spark.sql.autoBroadcastJoinThreshold``. The table is deleted when the session's JVM ends.
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "uncompressed").option("parquet.enable.dictionary", "false").parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -95,6 +118,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file that Spark has listed, for reading at any place, on every storage that pyarrow knows."""
+    uri = path if "://" in path else "file://" + path.removeprefix("file:")
+    filesystem, inner = FileSystem.from_uri(quote(uri, safe=":/@"))
+    return filesystem.open_input_file(inner)
+
+
 def local_path(path: str) -> str:
     """Turn a ``file:`` URI into a path that Python file APIs can open.
 

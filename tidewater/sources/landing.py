@@ -9,8 +9,8 @@ parallel and no archive bytes pass through the driver. The result has
 the shape of delivered member lines ``(archive, member, line_no, text)`` and
 feeds the same conforming code as lines kept in a table.
 
-Archives are opened with Python file APIs, so the landing folder must be
-visible to executors as a file system path (local or mounted storage).
+Damage never fails a whole load. What can't be read is a row with line number 0 and the
+problem as its text, so that a load can hold back the batches concerned.
 """
 
 from __future__ import annotations
@@ -24,13 +24,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import local_path
+from tidewater.session import open_file
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, text string"
-INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string"
+INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string, problem string"
 BATCH_LINES = 8192
 # Longer first lines are no headers; a large file without line breaks isn't read whole for one.
 MAX_HEADER_BYTES = 1 << 20
+# What the zip reader raises for damaged or encrypted data. Storage errors are others; they fail the task.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
+UNFINISHED, DAMAGED, LONG_HEADER = "unfinished upload", "damaged member", "header too long"
 
 
 def list_deliveries(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
@@ -53,61 +56,66 @@ def is_unsafe_member(name: str) -> bool:
     return ".." in posixpath.normpath(n).split("/") or ".." in n.split("/")
 
 
-def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
-    """Line 1 of a member (its header), reading only the start of its stream.
+def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str | None, str | None]:
+    """Line 1 of a member (its header) and what is wrong with it, reading only the start of its stream.
 
-    None for an empty member and for one that can't be read; reading its lines then fails the load.
+    No line for an empty member, and for one that can't be read; reading its lines finds that too.
     """
     try:
         with zf.open(info) as fh:
             raw = fh.readline(MAX_HEADER_BYTES)
-    except (zipfile.BadZipFile, zlib.error, EOFError):
-        return None
-    if not raw:
-        return None
-    return (raw[:-1] if raw.endswith(b"\n") else raw).decode("utf-8", "replace")
+    except DAMAGE:
+        return None, None
+    if len(raw) == MAX_HEADER_BYTES and not raw.endswith(b"\n"):
+        return None, LONG_HEADER
+    return raw.removesuffix(b"\n").decode("utf-8", "replace") if raw else None, None
 
 
 def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for archive, path in zip(pdf["name"], pdf["path"]):
-            try:
-                with zipfile.ZipFile(local_path(path)) as zf:
-                    for info in zf.infolist():
-                        if not info.is_dir() and not is_unsafe_member(info.filename):
-                            rows.append((archive, path, info.filename, info.file_size, _first_line(zf, info)))
-            except zipfile.BadZipFile:
-                continue  # no archive, so no members; the report of unreadable archives lists it
+            with open_file(path) as file:
+                try:
+                    with zipfile.ZipFile(file) as zf:
+                        for info in zf.infolist():
+                            if not info.is_dir() and not is_unsafe_member(info.filename):
+                                rows.append((archive, path, info.filename, info.file_size, *_first_line(zf, info)))
+                except zipfile.BadZipFile:
+                    # A zip without its list of members, which comes last, broke off on its way. Other files
+                    # are no archives and have no members; the report of unreadable archives lists them.
+                    file.seek(0)
+                    if file.read(4) == b"PK\x03\x04":
+                        rows.append((archive, path, None, None, None, UNFINISHED))
         if rows:
-            yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size", "header"])
+            yield pd.DataFrame(rows, columns=["archive", "path", "member", "file_size", "header", "problem"]).astype({"file_size": "Int64"})
 
 
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "member", "line_no", "text"]
     for pdf in batches:
         for archive, path, member in zip(pdf["archive"], pdf["path"], pdf["member"]):
             rows, line_no = [], 0
-            # A damaged member or a storage error fails the task, and with it the load: part of a
-            # member must never count as the whole.
-            with zipfile.ZipFile(local_path(path)) as zf, zf.open(member) as fh:
-                for raw in fh:
-                    line_no += 1
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    rows.append((archive, member, line_no, raw.decode("utf-8", "replace")))
-                    if len(rows) >= BATCH_LINES:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
-                        rows = []
+            try:
+                with open_file(path) as file, zipfile.ZipFile(file) as zf, zf.open(member) as fh:
+                    for raw in fh:
+                        line_no += 1
+                        rows.append((archive, member, line_no, raw.removesuffix(b"\n").decode("utf-8", "replace")))
+                        if len(rows) >= BATCH_LINES:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+            except DAMAGE:
+                rows.append((archive, member, 0, DAMAGED))
             if rows:
-                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "text"])
+                yield pd.DataFrame(rows, columns=columns)
 
 
 def member_index(archives: DataFrame) -> DataFrame:
-    """Members of the given archives (``name``, ``path``): archive, path, member, file_size, header.
+    """Members of the given archives (``name``, ``path``): archive, path, member, file_size, header, problem.
 
     Reads each archive's central directory and the first line (header) of
     each member only. Members whose path is absolute or contains ``..`` are
-    left out, so they are never extracted.
+    left out, so they are never extracted. An unfinished upload is a row without a member.
     """
     return archives.select("name", "path").mapInPandas(
         _member_index, INDEX_SCHEMA)
@@ -119,9 +127,9 @@ def read_zip_members(archives: DataFrame, index: DataFrame | None = None) -> Dat
     Every member is a separate deflate stream, so members are read in
     parallel: the member index is dealt over as many partitions as there are
     members, and one task streams one member line by line. A large multi-member archive is therefore read by as many tasks
-    as it has members. Line 1 of each member is its header. ``index`` is a
-    :func:`member_index` result when the caller already has one.
+    as it has members. Line 1 of each member is its header; a damaged member also has a line 0.
+    ``index`` is a :func:`member_index` result when the caller already has one.
     """
-    members = (index if index is not None else member_index(archives)).select("archive", "path", "member")
+    members = (index if index is not None else member_index(archives)).where("member is not null").select("archive", "path", "member")
     # Dealt in turn, not by hash, so that no task gets several members while others get none.
     return members.repartition(max(1, members.count())).mapInPandas(_member_lines, LINES_SCHEMA)

@@ -14,7 +14,9 @@ Each micro-batch's load events go through the batch loader
 by batch, and results and late reports are written into a folder named by
 the micro-batch id with overwrite, so a replayed micro-batch rewrites the
 same files. Loaded and superseded names go to the ledger of the batch job
-last, so neither job loads what the other has. Progress lives in the query's
+last, so neither job loads what the other has. They go there under the stream's own name, and the
+stream ignores those entries: a micro-batch that stopped just after them then sees the same deliveries again.
+A batch with an archive that can't be read in full is reported and left to the batch job. Progress lives in the query's
 checkpoint, so a restarted stream resumes where it stopped and loads nothing
 twice. State holds the names of waiting batches and a mark for each released one.
 """
@@ -31,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.names import FEEDS, classify
-from tidewater.plans.ingest import append_ledger, load_batches, read_ledger, stage_lines, with_file_stamp
-from tidewater.session import stored
+from tidewater.plans.ingest import append_ledger, hold_batches, load_batches, read_ledger, stage_lines, with_file_stamp
+from tidewater.session import scratch_dir, stored
 from tidewater.sources.members import Contract
 
 EVENT_SCHEMA = ("kind string, sender string, batch_date string, feed string, name string, path string, "
@@ -83,7 +85,7 @@ def delivery_events(spark: SparkSession, landing_dir: str, ledger: DataFrame,
         release_batches, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict[str, Contract], load_ts: dt.datetime):
+def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict[str, Contract], load_ts: dt.datetime, name: str):
     def handle(events: DataFrame, epoch: int) -> None:
         events = stored(events.withColumn("batch_id", F.concat_ws("_", "sender", "batch_date")), "events")
         late = events.where("kind = 'late'").drop("batch_id")
@@ -92,12 +94,15 @@ def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict
         picks = with_file_stamp(events.where("kind = 'load'"))
         if picks.isEmpty():
             return
-        lines, headers = stage_lines(spark, picks.select("name", "path"))
-        counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts, headers=headers)
-        (counts.groupBy("sender", "batch_date", "table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
-         .write.mode("overwrite").parquet(f"{out_dir}/loaded/epoch={epoch}"))
-        # The batch job reads the same ledger. A replayed micro-batch may list names again, which does no harm.
-        append_ledger(events.where("kind != 'late'"), ledger_path, load_ts)
+        with scratch_dir(spark, "member-lines") as staging:
+            lines, headers, problems = stage_lines(spark, picks.select("name", "path"), staging)
+            held = hold_batches(picks, problems, ledger_path, load_ts)
+            picks = picks.join(held, "batch_id", "left_anti")
+            counts = load_batches(spark, lines, picks, contracts, f"{out_dir}/tables", load_ts, headers=headers)
+            (counts.groupBy("sender", "batch_date", "table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+             .write.mode("overwrite").parquet(f"{out_dir}/loaded/epoch={epoch}"))
+        # A replayed micro-batch may list names again, which does no harm.
+        append_ledger(events.where("kind != 'late'").join(held, "batch_id", "left_anti"), ledger_path, load_ts, name)
     return handle
 
 
@@ -105,8 +110,10 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, ledger_path: str,
                        checkpoint: str, contracts: dict[str, Contract], load_ts: dt.datetime,
                        files_per_trigger: int = 50) -> None:
     """Process every file now in the landing folder, then stop (resumable from ``checkpoint``)."""
-    events = delivery_events(spark, landing_dir, read_ledger(spark, ledger_path), files_per_trigger)
-    query = (events.writeStream.foreachBatch(_handle(spark, out_dir, ledger_path, contracts, load_ts))
+    name = f"stream {checkpoint}"
+    ledger = read_ledger(spark, ledger_path).where(~F.col("loaded_by").eqNullSafe(name))
+    events = delivery_events(spark, landing_dir, ledger, files_per_trigger)
+    query = (events.writeStream.foreachBatch(_handle(spark, out_dir, ledger_path, contracts, load_ts, name))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
