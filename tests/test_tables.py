@@ -18,6 +18,22 @@ def test_reload_twice_gives_same_contents(spark, workdir):
         sorted([(1, "a"), (1, "a"), (2, None)], key=str)
 
 
+def test_readers_find_the_table_while_it_is_reloaded(spark, workdir, monkeypatch):
+    old, new = spark.range(3).toDF("id"), spark.range(5).selectExpr("id", "'x' AS added")
+    tables.reload_as_orc(spark, {"t_switch": old}, "reload_test", root=workdir)
+    seen, real = [], type(spark).sql
+
+    def watched(session, query, *args, **kwargs):
+        found = real(session, query, *args, **kwargs)
+        seen.append(session.table("reload_test.t_switch").count())
+        return found
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    tables.reload_as_orc(spark, {"t_switch": new}, "reload_test", root=workdir)
+    assert seen[0] == 3 and seen[-1] == 5 and sorted(seen) == seen
+    assert spark.table("reload_test.t_switch").columns == ["id", "added"]
+
+
 def test_staging_types_and_clash(spark):
     # Made-up column metadata of a source table, with one repeated row.
     meta = spark.createDataFrame([

@@ -7,6 +7,8 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidewater.operators.records import cast_all_to_string, from_records, has_ro
 from tidewater.plans.export import export_snapshot
 from tidewater.session import new_work_dir, table
 from tidewater.sinks import files, tables
+from tidewater.sinks.current import PART, merge_rows
 
 REPORTS = ("pl_report", "bp_value_report")
 EXPORT_PREFIX = "report_snapshot"
@@ -44,22 +47,21 @@ def run_pl_run_history(spark: SparkSession, d: str) -> DataFrame:
 def run_current_position_values(spark: SparkSession, d: str) -> DataFrame:
     """Maintain the current position view by merging report runs as they arrive.
 
-    Runs up to the median run time form the first version of the view; the
+    Runs before the middle of the reported time form the first version of the view; the
     later runs are merged into it by key, giving the same view as a
-    recomputation from all runs.
+    recomputation from all runs. Parts of the view without news keep their files.
     """
-    runs = table(spark, d, "bp_value_report")
-    times = sorted(r.exedate for r in runs.select("exedate").where(F.col("exedate").isNotNull())
-                   .distinct().collect())
-    if not times:
+    runs = table(spark, d, "bp_value_report").where("exedate IS NOT NULL AND position_id IS NOT NULL")
+    first, last = runs.agg(F.min("exedate"), F.max("exedate")).first()
+    if first is None:
         return snapshots.current_position_values(runs)
-    median = times[len(times) // 2]
-    root = new_work_dir(spark, "current-positions")
-    snapshots.current_position_values(runs.where(F.col("exedate") < F.lit(median))).write.parquet(f"{root}/v0")
-    first = spark.read.parquet(f"{root}/v0")
-    later = runs.where(F.col("exedate") >= F.lit(median))
-    snapshots.current_position_values(later, current=first).write.parquet(f"{root}/v1")
-    return spark.read.parquet(f"{root}/v1")
+    middle = F.lit(first + (last - first) / 2)
+    database, root = f"current_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "current-positions")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for i, arrived in enumerate((F.col("exedate") < middle, F.col("exedate") >= middle)):
+        merge_rows(spark, f"{database}.position_values", f"{root}/merge-{i}", runs.where(arrived), ["bp_number"],
+                   lambda current, new: snapshots.current_position_values(new, current))
+    return spark.table(f"{database}.position_values").drop(PART)
 
 
 def run_status_migration_matrix(spark: SparkSession, d: str) -> DataFrame:
