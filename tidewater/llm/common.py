@@ -8,10 +8,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import new_work_dir
+from tidewater.session import delete_at_exit, new_work_dir
 
 
 # Numpy work on words and shingles goes over so much text at a time, which bounds a worker's memory.
@@ -121,12 +121,5 @@ def written(frame: DataFrame, purpose: str, partition_by: str | None = None) ->
     path = new_work_dir(spark, purpose)
     writer = frame.write.partitionBy(partition_by) if partition_by else frame.write
     writer.parquet(path)
-    deleted_at_exit(spark, path)
+    delete_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def deleted_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this session made deleted when its JVM ends."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import (
-    deleted_at_exit, lang_portions, lowered_words, raw_text, record_batch, return_memory, written,
+    lang_portions, lowered_words, raw_text, record_batch, return_memory, written,
 )
-from tidewater.session import new_work_dir, table
+from tidewater.session import delete_at_exit, new_work_dir, table
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
@@ -64,7 +64,7 @@ def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame,
     # The stored model hands the vocabulary to executors without a way through Python.
     path = new_work_dir(spark, "vocabulary")
     model.save(path)
-    deleted_at_exit(spark, path)
+    delete_at_exit(spark, path)
     names = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("term_no", "term"))
     vectors = model.transform(documents).select("lang", "source", F.unwrap_udt("vector").alias("v"))
     counts = vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("t")) \
