@@ -56,10 +56,13 @@ class _Resolver:
             node = node[part]
         return node
 
-    def convert(self, node: dict, file: str, where: str, stack: tuple) -> T.DataType:
-        if not isinstance(node, dict):
-            raise SchemaContractError(f"{where}: schema is not an object")
-        if "$ref" in node:
+    def follow(self, node: dict, file: str, where: str, stack: tuple) -> tuple[dict, str, tuple]:
+        """The schema that ``node`` stands for, the file that holds it, and the references passed so far."""
+        while True:
+            if not isinstance(node, dict):
+                raise SchemaContractError(f"{where}: schema is not an object")
+            if "$ref" not in node:
+                return node, file, stack
             ref = node["$ref"]
             target_file, _, fragment = ref.partition("#")
             if target_file:
@@ -70,8 +73,21 @@ class _Resolver:
             if key in stack:
                 raise SchemaContractError(f"{where}: reference cycle through {ref}")
             root = self.doc(target_file, where)
-            target = self.pointer(root, fragment, where) if fragment else root
-            return self.convert(target, target_file, where, stack + (key,))
+            node = self.pointer(root, fragment, where) if fragment else root
+            file, stack = target_file, stack + (key,)
+
+    def inline(self, node: dict, file: str, where: str, stack: tuple) -> dict:
+        node, file, stack = self.follow(node, file, where, stack)
+        out = dict(node)
+        if "properties" in node:
+            out["properties"] = {name: self.inline(sub, file, f"{where}.{name}" if where else name, stack)
+                                 for name, sub in node["properties"].items()}
+        if "items" in node:
+            out["items"] = self.inline(node["items"], file, f"{where}[]", stack)
+        return out
+
+    def convert(self, node: dict, file: str, where: str, stack: tuple) -> T.DataType:
+        node, file, stack = self.follow(node, file, where, stack)
         kind = node.get("type")
         if kind is None:
             raise SchemaContractError(f"{where}: no type")
@@ -102,6 +118,12 @@ def spark_schema(files: Mapping[str, str | dict], root_path: str) -> T.DataType:
     return resolver.convert(resolver.doc(root_path, root_path), root_path, "", ())
 
 
+def inlined_schema(files: Mapping[str, str | dict], root_path: str) -> dict:
+    """The contract at ``root_path`` with every reference replaced by what it refers to."""
+    resolver = _Resolver(files)
+    return resolver.inline(resolver.doc(root_path, root_path), root_path, "", ())
+
+
 def leaf_paths(dtype: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
     """(path, type) of every leaf in depth-first declared order.
 

@@ -19,18 +19,22 @@ def _delivered(classified: DataFrame, lines: DataFrame) -> DataFrame:
     return named.join(lines.where("line_no = 1").select("archive"), "archive", "left_semi")
 
 
+def newest_deliveries(classified: DataFrame, lines: DataFrame) -> DataFrame:
+    """sender, batch_date and archive of the newest delivery of each feed, loaded before or not."""
+    return _delivered(classified, lines).groupBy("sender", "batch_date", "feed").agg(
+        F.max(F.struct("time_token", "archive")).alias("last")).select("sender", "batch_date", F.col("last.archive").alias("archive"))
+
+
 def delivery_volume_anomalies(classified: DataFrame, lines: DataFrame, contracts_df: DataFrame) -> DataFrame:
     """Non-empty data lines of every delivered table beside the median of the sender's earlier dates.
 
     The newest delivery of each (sender, batch_date, feed) counts. ``verdict`` is ``low`` below half of
     the usual number of rows, ``high`` above twice, else ``usual``; NULL with fewer than three earlier dates.
     """
-    newest = _delivered(classified, lines).groupBy("sender", "batch_date", "feed").agg(
-        F.max(F.struct("time_token", "archive")).alias("last")).select("sender", "batch_date", F.col("last.archive").alias("archive"))
     n_data = F.count_if((F.col("line_no") > 1) & (strip_cr(F.col("text")) != ""))
     counts = (lines.join(F.broadcast(contracts_df.select("member", "table_name")), "member")
               .groupBy("archive", "table_name").agg(n_data.alias("n"))
-              .join(newest, "archive").groupBy("sender", "batch_date", "table_name").agg(F.sum("n").alias("n_rows")))
+              .join(newest_deliveries(classified, lines), "archive").groupBy("sender", "batch_date", "table_name").agg(F.sum("n").alias("n_rows")))
     before = Window.partitionBy("sender", "table_name").orderBy("batch_date").rowsBetween(-USUAL_DATES, -1)
     earlier = F.col("earlier")
     median = (F.get(earlier, F.floor((F.size(earlier) - 1) / 2)) + F.get(earlier, F.floor(F.size(earlier) / 2))) / 2

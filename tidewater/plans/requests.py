@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.jsonschema import leaf_paths, spark_schema
+from tidewater.functions.jsonschema import inlined_schema, leaf_paths, spark_schema
 from tidewater.operators import requests as R
+from tidewater.operators.client_groups import KEEP_GROUPS, connected_client_exposure
+from tidewater.operators.contract_checks import contract_violations
 from tidewater.operators.upgrade import handling_keys, upgrade_documents
 from tidewater.session import new_work_dir, stored, table
 
@@ -75,6 +77,17 @@ def run_upgrade_request_documents(spark: SparkSession, d: str, out_dir: str | No
     return handling_keys(R.parse_documents(upgraded, schema, keep=[f"{R.BP}.handlingKeys"]))
 
 
+def run_request_contract_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Every value that breaks its document's contract: version 1 by its folder, else version 2."""
+    files = contract_files(spark, d)
+    return contract_violations(table(spark, d, "request_docs"), [
+        (F.col("path").contains("/requests/v1/"), inlined_schema(files, V1_CONTRACT)), (F.lit(True), inlined_schema(files, V2_CONTRACT))])
+
+
+def run_connected_client_exposure(spark: SparkSession, d: str) -> DataFrame:
+    return connected_client_exposure(spark, _parsed(spark, d, KEEP_GROUPS))
+
+
 def run_request_summary(spark: SparkSession, d: str) -> DataFrame:
     return R.request_summary(_parsed(spark, d, R.KEEP_SUMMARY))
 
