@@ -26,8 +26,6 @@ END_ID = 1
 OPEN_SEQUENCES = 512
 # Each packing task gets about so many tokens; its last open sequences are the only ones left unfilled.
 TOKENS_PER_TASK = 100_000_000
-# Packed pieces go back to Spark in batches of so many, which bounds the memory for their ids.
-BATCH_PIECES = 1000
 
 
 class OpenSequences:
@@ -101,19 +99,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequenc
     Pieces are dealt evenly over the tasks and arrive in the order of a hash, so that long and
     short ones mix. A sequence lies within one task.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         opened = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            placed = [opened.place(n) for n in batch.column("length").to_pylist()]
-            columns = dict(zip(batch.schema.names, batch.columns))
-            packed = record_batch(columns | {"sequence_id": pa.array([p[0] for p in placed], pa.int64()),
-                                             "offset": pa.array([p[1] for p in placed], pa.int64())})
-            yield from (packed.slice(i, BATCH_PIECES) for i in range(0, len(placed), BATCH_PIECES))
+        for batch in lengths:
+            placed = [opened.place(n) for n in batch.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array([p[0] for p in placed], pa.int64()),
+                                              pa.array([p[1] for p in placed], pa.int64())], ["sequence_id", "offset"])
 
     tasks = 1 + (pieces.agg(F.sum("length")).first()[0] or 0) // tokens_per_task
     dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "piece", "ids"))
-    return dealt.repartition(tasks, "deal").sortWithinPartitions("deal", "doc_id", "piece").drop("deal") \
-        .mapInArrow(pack, pieces.schema.simpleString()[7:-1].replace(":", " ") + ", sequence_id long, offset long")
+    # Python sees the lengths alone; the ids wait in the JVM, which spills them if need be.
+    return dealt.repartition(tasks, "deal").sortWithinPartitions("deal", "doc_id", "piece") \
+        .withColumn("place", place.asNondeterministic()("length")).select(*pieces.columns, "place.*")
 
 
 def pack_documents(frame: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
