@@ -37,17 +37,19 @@ def term_lists(frame: DataFrame, lang_col: str, source_col: str, text_col: str)
     With the language in front, one vocabulary holds those of all languages apart.
     """
     lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col, text_col))
-    terms = F.array_remove(F.split(text, _NO_TERM), "")
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    # One pass over the whole text costs less than a call for each term.
+    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    terms = F.array_remove(F.split(lowered, _NO_TERM), "")
     return frame.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")) \
-        .withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(" "), F.translate(t, upper, lower))))
+        .withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(" "), t)))
 
 
 def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
     """(lang, source, term_no, count) of the kept terms that a source has, and their names (term_no, term)."""
     spark = documents.sparkSession
+    # The vocabulary depends on the number of documents with a term, so each counts its terms once.
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents),
-                            vocabSize=VOCABULARY_SIZE).fit(documents)
+                            vocabSize=VOCABULARY_SIZE).fit(documents.select(F.array_distinct("terms").alias("terms")))
     # The stored model hands the vocabulary to executors without a way through Python.
     path = new_work_dir(spark, "vocabulary")
     model.save(path)
