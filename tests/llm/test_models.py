@@ -108,3 +108,11 @@ def test_probing_finds_every_code_within_the_radius():
     for radius in range(25):
         expected = np.flatnonzero(np.bitwise_count(codes ^ codes[0]).sum(axis=1) <= radius)
         assert tables.within(codes[0], radius).tolist() == expected.tolist()
+
+
+def test_bitmaps_mark_the_rows_near_each_value():
+    codes = np.random.default_rng(6).integers(0, 256, (77, 2), dtype=np.uint8)
+    tables = neighbours.SubstringTables(codes)
+    for distance in (0, 2, 8):
+        near = np.bitwise_count(codes.T[:, None] ^ np.arange(256, dtype=np.uint8)[:, None]) <= distance
+        assert (np.unpackbits(tables.near_rows(distance), axis=2, count=77) == near).all()

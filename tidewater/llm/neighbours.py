@@ -27,8 +27,9 @@ SAMPLE_QUERIES = 400
 RADIUS_SHARE = 0.97
 MOST_BITS = 64
 SUBSTRING_BITS = 8
-# Index blocks and query blocks hold about so many bytes of vectors.
+# Index blocks and query blocks hold about so many bytes of vectors. Every index block is sent once for each query block.
 BLOCK_BYTES = 4 << 20
+QUERY_BLOCK_BYTES = 16 << 20
 
 
 @dataclass
@@ -79,29 +80,46 @@ def learn_codes(sample: np.ndarray, k: int) -> BinaryCodes:
 
 
 class SubstringTables:
-    """The codes of one block of vectors, indexed by each of their bytes."""
+    """The codes of one block of vectors, indexed by each of their bytes.
+
+    For each table and value of the byte, a bitmap marks the rows whose byte is near that value. A search then
+    joins one bitmap of each table, however many values are near.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.rows = np.argsort(codes, axis=0, kind="stable").astype(np.int32)  # by table: rows in order of the byte
-        self.ends = np.stack([np.searchsorted(codes[self.rows[:, t], t], np.arange(257)) for t in range(codes.shape[1])])
-        values = np.arange(256, dtype=np.uint8)
-        self.by_distance = [[np.flatnonzero(np.bitwise_count(values ^ v) <= r) for r in range(9)] for v in values]
+        self.words = _as_words(codes)
+        marks = codes.T[:, None] == np.arange(256, dtype=np.uint8)[:, None]
+        self.near = [np.packbits(marks, axis=2)]  # by distance: tables x values x rows, 8 to a byte
+
+    def near_rows(self, distance: int) -> np.ndarray:
+        """Bitmaps of the rows whose bytes differ in at most ``distance`` bits from each value."""
+        values = np.arange(256)
+        while len(self.near) <= distance:
+            wider = self.near[-1].copy()
+            for bit in range(8):
+                wider |= self.near[-1][:, values ^ (1 << bit)]
+            self.near.append(wider)
+        return self.near[distance]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code differs in at most ``radius`` bits."""
         tables = len(code)
         each, rest = divmod(radius, tables)
-        found = np.zeros(len(self.codes), bool)
-        for t in range(tables):
-            # If the first rest + 1 substrings all differ in over ``each`` bits and the others in each or
-            # more, the codes differ in more than radius bits.
-            near = each if t <= rest else each - 1
-            if near >= 0:
-                for value in self.by_distance[code[t]][min(near, 8)]:
-                    found[self.rows[self.ends[t, value]:self.ends[t, value + 1], t]] = True
-        rows = np.flatnonzero(found)
-        return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1) <= radius]
+        # If the first rest + 1 substrings all differ in over ``each`` bits and the others in each or
+        # more, the codes differ in more than radius bits.
+        found = np.bitwise_or.reduce(self.near_rows(min(each, 8))[np.arange(rest + 1), code[:rest + 1]])
+        if each and rest + 1 < tables:
+            found |= np.bitwise_or.reduce(self.near_rows(min(each - 1, 8))[np.arange(rest + 1, tables), code[rest + 1:]])
+        rows = np.flatnonzero(np.unpackbits(found, count=len(self.codes)).view(bool))
+        return rows[np.bitwise_count(self.words[rows] ^ _as_words(code[None])[0]) <= radius]
+
+
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    """Each code as one number of 64 bits."""
+    padded = np.zeros((len(codes), MOST_BITS // 8), np.uint8)
+    padded[:, :codes.shape[1]] = codes
+    return padded.view(np.uint64)[:, 0]
 
 
 def usable_vectors(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -140,9 +158,9 @@ def nearest_neighbours(frame: DataFrame, is_query: Column, k: int = 5, id_col: s
     vectors = written(vectors.where(F.size("vector") == dimensions).dropDuplicates(["id"]), "vectors")
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toArrow()["vector"].combine_chunks()
     codes = learn_codes(sample.flatten().to_numpy().reshape(-1, dimensions), k)
-    per_block = max(256, BLOCK_BYTES // (8 * dimensions))
     asked = vectors.where(is_query)
-    n_blocks, n_query_blocks = (max(1, -(-x.count() // per_block)) for x in (vectors, asked))
+    n_blocks, n_query_blocks = (max(1, -(-x.count() // max(256, most // (8 * dimensions))))
+                                for x, most in ((vectors, BLOCK_BYTES), (asked, QUERY_BLOCK_BYTES)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +168,8 @@ def nearest_neighbours(frame: DataFrame, is_query: Column, k: int = 5, id_col: s
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
                 block, queries = (np.frombuffer(x, np.float64).reshape(-1, dimensions) for x in (block, queries))
                 tables, unit = SubstringTables(codes.encode(block)), unit_rows(block)
-                found = [_rank(tables, ids, unit, *q, codes.radius, k)
+                rough = unit.astype(np.float32)
+                found = [_rank(tables, ids, unit, rough, *q, codes.radius, k)
                          for q in zip(query_ids, codes.encode(queries), unit_rows(queries))]
                 yield record_batch({"query_id": np.repeat(query_ids, [len(i) for i, _ in found]),
                                     "vec_id": np.concatenate([i for i, _ in found]),
@@ -161,6 +180,8 @@ def nearest_neighbours(frame: DataFrame, is_query: Column, k: int = 5, id_col: s
         "query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query_blocks - 1).cast("long"))))
     queries = _blocks(asked, n_query_blocks, ("query_block", "query_ids", "queries")).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+    # A pair takes seconds but few bytes; the stated number keeps pairs from being gathered in a few tasks by their size.
+    index, queries = (x.repartition(n_blocks * n_query_blocks, "block", "query_block") for x in (index, queries))
     pairs = index.join(queries, ["block", "query_block"]).select("ids", "vectors", "query_ids", "queries")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(search, "query_id long, vec_id long, score double") \
@@ -168,14 +189,22 @@ def nearest_neighbours(frame: DataFrame, is_query: Column, k: int = 5, id_col: s
         .select("query_id", "rank", "vec_id", "score")
 
 
-def _rank(tables: SubstringTables, ids: np.ndarray, unit: np.ndarray, query_id: int, code: np.ndarray,
+def _rank(tables: SubstringTables, ids: np.ndarray, unit: np.ndarray, rough: np.ndarray, query_id: int, code: np.ndarray,
           query: np.ndarray, radius: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the block's ``k`` nearest vectors within the radius, or within any if there are fewer."""
+    """Ids and scores of the block's ``k`` nearest vectors within the radius, or within any if there are fewer.
+
+    ``rough`` holds the vectors of ``unit`` in single precision.
+    """
     for reach in (radius, 8 * len(code)):
         rows = tables.within(code, reach)
         rows = rows[ids[rows] != query_id]
         if len(rows) >= k:
             break
+    if len(rows) > 4 * k:
+        # Rough scores only leave out what can't be among the best; the rest is scored in full.
+        scores = rough.take(rows, axis=0) @ query.astype(np.float32)
+        error = len(query) * np.finfo(np.float32).eps
+        rows = rows[scores >= np.partition(scores, -k)[-k] - 2 * error]
     scores = (unit[rows] * query).sum(axis=1)
     best = np.lexsort((ids[rows], -scores))[:k]
     return ids[rows[best]], scores[best]
