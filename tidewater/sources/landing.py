@@ -15,12 +15,14 @@ problem as its text, so that a load can hold back the batches concerned.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
 UNFINISHED, DAMAGED, LONG_HEADER = "unfinished upload", "damaged member", "header too long"
 
 
+class ArchiveFile(io.BufferedReader):
+    """A stored file that refuses places before its start with an OSError, as Python's own files do.
+
+    The zip reader looks for its records from the end, and takes that error as the sign of a short file.
+    """
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+
 def list_deliveries(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
     """Files in the landing folder (not recursive): path, name, size_bytes, modified_at."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
@@ -75,7 +90,7 @@ def _member_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for archive, path in zip(pdf["name"], pdf["path"]):
-            with open_file(path) as file:
+            with ArchiveFile(open_file(path)) as file:
                 try:
                     with zipfile.ZipFile(file) as zf:
                         for info in zf.infolist():
@@ -97,7 +112,7 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive, path, member in zip(pdf["archive"], pdf["path"], pdf["member"]):
             rows, line_no = [], 0
             try:
-                with open_file(path) as file, zipfile.ZipFile(file) as zf, zf.open(member) as fh:
+                with ArchiveFile(open_file(path)) as file, zipfile.ZipFile(file) as zf, zf.open(member) as fh:
                     for raw in fh:
                         line_no += 1
                         rows.append((archive, member, line_no, raw.removesuffix(b"\n").decode("utf-8", "replace")))
