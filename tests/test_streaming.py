@@ -85,6 +85,17 @@ def test_landing_stream_releases_on_last_feed(spark, workdir):
     assert late == ["S_ALM_20240131_100000000.zip"]
 
 
+def test_short_files_dont_stop_the_landing_stream(spark, workdir):
+    landing, out, ckpt, ledger = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt", "ledger"))
+    os.makedirs(landing)
+    for feed, member in (("POS_CONTRIBUTION_TB", "pos.csv"), ("IMP", "hgb.csv"), ("CREDIT", "cr.csv")):
+        _zip(landing, f"S_{feed}_20250228_080000000.zip", member, ["KEY_DATE", "2025-02-28"], dt.datetime(2025, 3, 1))
+    # Made-up bytes, too few for an archive.
+    _write(landing, "S_ALM_20250228_080000000.zip", "not a zip", dt.datetime(2025, 3, 1))
+    run_landing_stream(spark, landing, ledger, out, ckpt, CONTRACTS, dt.datetime(2026, 1, 5))
+    assert {r.table_name: r.n_rows for r in loaded_tables(spark, out).collect()} == {"pos": 1, "hgb": 1, "cr": 1}
+
+
 def test_replayed_release_still_reports_late_deliveries(spark, workdir):
     """The stream stops between the ledger and the commit of its micro-batch, and starts again."""
     landing, out, ckpt, ledger = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt", "ledger"))
