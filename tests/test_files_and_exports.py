@@ -100,3 +100,13 @@ def test_package_imports_from_an_archive(workdir):
     code = "import tidewater.operators.batches as b, tidewater.operators.requests, tidewater.functions.text as t; print(b.__file__, len(t.ENCODE_RUNS_SQL))"
     done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": archive}, cwd=workdir, capture_output=True, text=True)
     assert archive in done.stdout, done.stderr
+
+
+def test_schema_of_many_documents_is_inferred_from_their_texts(spark, workdir, monkeypatch):
+    for i, text in enumerate(('\ufeff{"a":\n {"x": 1}}', '{"a": {"y": [1.5]},\n "b": null}', '{"a": {"x": "t"}, "c": []}')):
+        with open(os.path.join(workdir, f"{i}.json"), "w", encoding="utf-8") as file:
+            file.write(text)
+    # Reading the files themselves as JSON sends the list of all of them along with each.
+    real = type(spark.read).json
+    monkeypatch.setattr(type(spark.read), "json", lambda self, source: real(self, source) if not isinstance(source, str) else None)
+    assert files.infer_json_schema(spark, workdir).simpleString() == "struct<a:struct<x:string,y:array<double>>,b:string,c:array<string>>"
