@@ -43,6 +43,15 @@ def test_document_stream_resumes_without_duplicates(spark, workdir, sf001):
     assert loaded_documents(spark, f"{out}/typed", f"{out}/bad", SCHEMA).count() == 4
 
 
+def test_many_small_documents_take_one_micro_batch(spark, workdir, sf001):
+    incoming, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    for i in range(120):
+        _write(incoming, f"{i}.json", json.dumps({"applicationId": str(i)}), dt.datetime(2024, 1, 1))
+    run_document_stream(spark, incoming, request_schema(spark, sf001), f"{out}/typed", f"{out}/bad", os.path.join(workdir, "ckpt"))
+    assert [f for f in os.listdir(f"{out}/typed") if f.startswith("epoch=")] == ["epoch=0"]
+    assert spark.read.parquet(f"{out}/typed").count() == 120
+
+
 CONTRACTS = {
     "pl": Contract("pl.csv", "pl", "ALM", ("KEY_DATE", "AMT")),
     "pos": Contract("pos.csv", "pos", "POS_CONTRIBUTION_TB", ("KEY_DATE", "ID")),
