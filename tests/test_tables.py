@@ -122,6 +122,13 @@ def test_a_load_after_compaction_is_visible(spark, history):
         "b: 0": 1, "b: 1": 300, "b: 2": 300, "new": 1}
 
 
+def test_a_first_load_looks_for_no_partitions(spark, workdir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tables, "path_exists", lambda session, path: bool(seen.append(path)))
+    assert tables.partition_folders(spark, f"{workdir}/new", ["a", "b", "c"]) == {}
+    assert seen == [f"{workdir}/new"]
+
+
 def test_sized_conf_scales_with_input():
     from tidewater.session import sized_conf
     small = sized_conf(10 << 20, cores=8)
