@@ -8,8 +8,10 @@ import zipfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidewater.plans import ingest
-from tidewater.sources.landing import read_zip_members
+from tidewater.sources.landing import read_zip_members, reading_tasks
 from tidewater.sources.members import Contract
 
 # Two made-up contracts: one ALM member and one per other feed.
@@ -51,6 +53,18 @@ def test_zip_reader_skips_escaping_members(spark, landing):
     assert {(r.member, r.line_no) for r in read_zip_members(archives).collect()} == {("pl.csv", 1), ("pl.csv", 2), ("notes.txt", 1)}
 
 
+def test_many_small_members_share_tasks(spark, workdir):
+    cores = spark.sparkContext.defaultParallelism
+    n_members = 10 * cores
+    _zip(workdir, "small.zip", {f"{i}.csv": ["A", str(i)] for i in range(n_members)})
+    archives = spark.createDataFrame([("small.zip", os.path.join(workdir, "small.zip"))], "name string, path string")
+    lines = read_zip_members(archives).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.member, r.line_no, r.text) for r in lines) == sorted(
+        (f"{i}.csv", n, text) for i in range(n_members) for n, text in ((1, "A"), (2, str(i))))
+    assert len({r.task for r in lines}) <= 4 * cores
+    assert reading_tasks(10_000, 100 << 30, cores=8) == 3200
+
+
 def test_loads_once_and_rerun_adds_nothing(spark, landing, workdir):
     ledger, wh = os.path.join(workdir, "ledger"), os.path.join(workdir, "wh")
     first = {(r.sender, r.batch_date, r.table_name): r.n_rows for r in

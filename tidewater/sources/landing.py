@@ -3,7 +3,7 @@
 Listing uses Spark's ``binaryFile`` source without selecting the content
 column, so only file metadata is read (Spark skips empty and ``_``-prefixed
 files). Archives are opened on executors: first their member index, then
-one task per member streams it line by line out of its deflate stream, so a
+tasks stream the members line by line out of their deflate streams, so a
 large member never sits in memory, the members of one archive are read in
 parallel and no archive bytes pass through the driver. The result has
 the shape of delivered member lines ``(archive, member, line_no, text)`` and
@@ -31,6 +31,8 @@ from tidewater.session import open_file
 LINES_SCHEMA = "archive string, member string, line_no bigint, text string"
 INDEX_SCHEMA = "archive string, path string, member string, file_size bigint, header string, problem string"
 BATCH_LINES = 8192
+# Unpacked text for each reading task. Members are often smaller, and a task costs as much as many of them.
+BYTES_PER_TASK = 32 << 20
 # Longer first lines are no headers; a large file without line breaks isn't read whole for one.
 MAX_HEADER_BYTES = 1 << 20
 # What the zip reader raises for damaged or encrypted data. Storage errors are others; they fail the task.
@@ -140,11 +142,18 @@ def read_zip_members(archives: DataFrame, index: DataFrame | None = None) -> Dat
     """Lines of every member of the given archives (columns ``name`` and ``path``).
 
     Every member is a separate deflate stream, so members are read in
-    parallel: the member index is dealt over as many partitions as there are
-    members, and one task streams one member line by line. A large multi-member archive is therefore read by as many tasks
-    as it has members. Line 1 of each member is its header; a damaged member also has a line 0.
+    parallel, also those of one archive. The number of tasks follows the unpacked size of all members
+    (see :func:`reading_tasks`), and each task streams its members line by line.
+    Line 1 of each member is its header; a damaged member also has a line 0.
     ``index`` is a :func:`member_index` result when the caller already has one.
     """
-    members = (index if index is not None else member_index(archives)).where("member is not null").select("archive", "path", "member")
+    members = (index if index is not None else member_index(archives)).where("member is not null")
+    n_members, n_bytes = members.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    n_tasks = reading_tasks(n_members, n_bytes, archives.sparkSession.sparkContext.defaultParallelism)
     # Dealt in turn, not by hash, so that no task gets several members while others get none.
-    return members.repartition(max(1, members.count())).mapInPandas(_member_lines, LINES_SCHEMA)
+    return members.select("archive", "path", "member").repartition(n_tasks).mapInPandas(_member_lines, LINES_SCHEMA)
+
+
+def reading_tasks(n_members: int, n_bytes: int, cores: int) -> int:
+    """Tasks for reading so many members: by their size, with a few for each core, and never more than members."""
+    return max(1, min(n_members, max(4 * cores, n_bytes // BYTES_PER_TASK)))
