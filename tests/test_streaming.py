@@ -126,3 +126,17 @@ def test_replayed_release_still_reports_late_deliveries(spark, workdir):
     assert {r.table_name: r.n_rows for r in loaded_tables(spark, out).collect()} == {"pl": 1, "pos": 1, "hgb": 1, "cr": 1}
     assert [r.name for r in late_deliveries(spark, out).collect()] == ["S_ALM_20250228_100000000.zip"]
     assert spark.read.parquet(f"{out}/tables/pl").count() == 1
+
+
+def test_many_small_deliveries_take_one_micro_batch(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    os.makedirs(landing)
+    # Made-up deliveries of 15 senders; each feed arrives an hour after the one before.
+    for hour, contract in enumerate(CONTRACTS.values()):
+        for i in range(15):
+            _zip(landing, f"S{i}_{contract.feed}_20240131_080000000.zip", contract.member, ["KEY_DATE", "2024-01-31"],
+                 dt.datetime(2024, 2, 1, hour))
+    run_landing_stream(spark, landing, os.path.join(workdir, "ledger"), out, os.path.join(workdir, "ckpt"), CONTRACTS, dt.datetime(2026, 1, 5))
+    assert [f for f in os.listdir(os.path.join(workdir, "ckpt", "commits")) if f.isdigit()] == ["0"]
+    assert {tuple(r) for r in loaded_tables(spark, out).select("sender", "table_name", "n_rows").collect()} == {
+        (f"S{i}", name, 1) for i in range(15) for name in CONTRACTS}

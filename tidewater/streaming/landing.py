@@ -41,6 +41,9 @@ EVENT_SCHEMA = ("kind string, sender string, batch_date string, feed string, nam
                 "time_token string")
 STATE_SCHEMA = "arrived string, released boolean"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Every micro-batch runs the jobs of a whole load, so it takes many deliveries. They are often small, and a limit
+# by their number would repeat those jobs for every few of them.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 def release_batches(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -71,10 +74,10 @@ def release_batches(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
 
 
 def delivery_events(spark: SparkSession, landing_dir: str, ledger: DataFrame,
-                    files_per_trigger: int = 50) -> DataFrame:
+                    bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Streaming frame of load and late events from the landing folder."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("maxFilesPerTrigger", files_per_trigger)
+             .option("maxBytesPerTrigger", bytes_per_trigger)
              .option("maxFileAge", "36500d").load(landing_dir)
              .select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
                      F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
@@ -108,11 +111,11 @@ def _handle(spark: SparkSession, out_dir: str, ledger_path: str, contracts: dict
 
 def run_landing_stream(spark: SparkSession, landing_dir: str, ledger_path: str, out_dir: str,
                        checkpoint: str, contracts: dict[str, Contract], load_ts: dt.datetime,
-                       files_per_trigger: int = 50) -> None:
+                       bytes_per_trigger: int = BYTES_PER_TRIGGER) -> None:
     """Process every file now in the landing folder, then stop (resumable from ``checkpoint``)."""
     name = f"stream {checkpoint}"
     ledger = read_ledger(spark, ledger_path).where(~F.col("loaded_by").eqNullSafe(name))
-    events = delivery_events(spark, landing_dir, ledger, files_per_trigger)
+    events = delivery_events(spark, landing_dir, ledger, bytes_per_trigger)
     query = (events.writeStream.foreachBatch(_handle(spark, out_dir, ledger_path, contracts, load_ts, name))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
