@@ -53,3 +53,22 @@ def test_phrases_are_those_of_a_plain_count(spark, bytes_per_task):
 
 def test_no_rows_give_no_phrases(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_suffixes_end_at_rare_words_and_keep_all_frequent_phrases():
+    rng = np.random.default_rng(7)
+    words = np.minimum(rng.geometric(0.15, (4000, 5)), 30).astype(np.int32)
+    words[:, 0] = 0
+    weights = rng.integers(1, 4, len(words))
+
+    def phrases(of):
+        return sorted((tuple(whole[row, :depth].tolist()), n) for row, depth, n in collocations.sort_suffixes(of, weights, 60))
+
+    whole = words.copy()
+    collocations.end_at_rare_words(words, weights, 60)
+    assert phrases(words) == phrases(whole)
+    for k in range(1, 5):
+        numbers, row = np.unique(words[:, k], return_inverse=True)
+        assert all(np.bincount(row, weights)[numbers >= 0] >= 60)
+        assert (words[words[:, k - 1] < 0, k] < 0).all()
+    assert (words < 0).any()

@@ -71,17 +71,17 @@ def sort_suffixes(words: np.ndarray, weights: np.ndarray, least: int) -> Iterato
     This is multikey quicksort with all parts split in the same round: each part's pointers are divided by
     comparing one word with that of the part's middle pointer. The part with equal words goes on to the next word.
     """
-    pointers, starts, depths = np.arange(len(words)), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    pointers, starts, depths = np.arange(len(words), dtype=np.int32), np.zeros(1, np.int64), np.zeros(1, np.int64)
     while len(pointers):
-        part = np.zeros(len(pointers), np.int64)
-        part[starts[1:]] = 1
-        part = np.cumsum(part)
+        part = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(pointers)))
         middle = (starts + np.append(starts[1:], len(pointers))) // 2
         pivots = words[pointers[middle], depths]
         keys = words[pointers, depths[part]]
         side = 3 * part + 1 + np.sign(keys - pivots[part])
+        del part, keys
         pointers = pointers[np.argsort(side, kind="stable")]
         sizes = np.bincount(side, minlength=3 * len(starts))
+        del side
         used = np.flatnonzero(sizes)
         sizes, depths = sizes[used], depths[used // 3]
         starts = np.cumsum(sizes) - sizes
@@ -96,53 +96,78 @@ def sort_suffixes(words: np.ndarray, weights: np.ndarray, least: int) -> Iterato
         starts = np.cumsum(sizes) - sizes
 
 
+def end_at_rare_words(words: np.ndarray, weights: np.ndarray, least: int) -> None:
+    """End each suffix, in place, before the first word that occurs there in too few suffixes.
+
+    No phrase with such a word at that place is frequent, and sorting has far fewer different words to part.
+    """
+    ended = np.zeros(len(words), bool)
+    for column in words.T[1:]:
+        column[ended] = -1
+        counts = np.bincount(column + 1, weights)
+        ended = (column < 0) | (counts[column + 1] < least)
+        column[ended] = -1
+
+
 def count_phrases(suffixes: DataFrame, least: int, n_tasks: int, longest: int) -> DataFrame:
     """lang, phrase and n of all words and phrases that occur ``least`` times; the empty phrase counts all words."""
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str, int] = {}
-        rows, weights, borders = [], [], []
+        langs: dict[str, int] = {}
+        rows, weights, borders, dictionaries = [], [], [], []
         for batch in batches:
             if not batch.num_rows:
                 continue
             lists = pc.split_pattern(batch.column(1), " ")
             coded = pc.list_flatten(lists).dictionary_encode()
-            known = np.array([numbers.setdefault(w, len(numbers)) for w in coded.dictionary.to_pylist()], np.int32)
-            langs = batch.column(0).dictionary_encode()
-            lang_numbers = np.array([numbers.setdefault("\n" + x, len(numbers)) for x in langs.dictionary.to_pylist()], np.int32)
+            dictionaries.append(coded.dictionary)
+            coded_langs = batch.column(0).dictionary_encode()
+            lang_numbers = np.array([langs.setdefault(x, len(langs)) for x in coded_langs.dictionary.to_pylist()], np.int32)
             offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             block = np.full((batch.num_rows, longest + 1), -1, np.int32)
-            block[:, 0] = lang_numbers[langs.indices.to_numpy()]
-            flat = known[coded.indices.to_numpy()]
+            block[:, 0] = lang_numbers[coded_langs.indices.to_numpy()]
+            flat = coded.indices.to_numpy()
             for k in range(longest):
                 has = np.flatnonzero(np.diff(offsets) - 1 > k)  # the last part is the empty one after the last space
                 block[has, k + 1] = flat[offsets[has] + k]
             rows.append(block)
-            weights.append(batch.column(2).to_numpy())
+            weights.append(batch.column(2).to_numpy().copy())  # a view would keep the batch's text in memory
             for edge in (pc.min, pc.max):
-                lang = edge(langs.dictionary).as_py()
+                lang = edge(coded_langs.dictionary).as_py()
                 borders.append((lang, edge(batch.column(1).filter(pc.equal(batch.column(0), lang))).as_py()))
         if not rows:
             return
+        # Each batch has numbered its own words; one dictionary of all gives them common numbers.
+        common = pa.chunked_array(dictionaries).combine_chunks().dictionary_encode()
+        names, numbers = common.dictionary, common.indices.to_numpy()
+        first = 0
+        for block, dictionary in zip(rows, dictionaries):
+            block[:, 1:] = np.append(numbers[first:first + len(dictionary)], np.int32(-1))[block[:, 1:]]
+            first += len(dictionary)
+        del common, numbers
+        dictionaries.clear()
         words, counts = np.concatenate(rows), np.concatenate(weights)
         rows.clear()
-        names = list(numbers)
         found = {}
-        for row, depth, n in sort_suffixes(words, counts, least):
-            if depth > 1:
-                found[tuple(words[row, :depth].tolist())] = n
         # What the first and the last suffix begin with may go on in another task, so any count of it matters.
         by_bytes = sorted(borders, key=lambda b: (b[0].encode(), b[1].encode()))
         for lang, suffix in (by_bytes[0], by_bytes[-1]):
-            key = [numbers["\n" + lang], *(numbers[w] for w in suffix.split(" ")[:-1])]
+            key = [langs[lang], *(pc.index(names, w).as_py() for w in suffix.split(" ")[:-1])]
             same = np.ones(len(words), bool)
             for depth, number in enumerate(key, start=1):
                 same &= words[:, depth - 1] == number
                 if depth > 1:
                     found[tuple(key[:depth])] = int(counts[same].sum())
-        for number in np.unique(words[:, 0]).tolist():
+        for number in langs.values():
             found[number,] = int(counts[words[:, 0] == number].sum())
-        yield record_batch({"lang": pa.array([names[k[0]][1:] for k in found], pa.string()),
-                            "phrase": pa.array([" ".join(names[i] for i in k[1:]) for k in found], pa.string()),
+        end_at_rare_words(words, counts, least)
+        for row, depth, n in sort_suffixes(words, counts, least):
+            if depth > 1:
+                found[tuple(words[row, :depth].tolist())] = n
+        lang_names = list(langs)
+        used = np.unique([i for k in found for i in k[1:]]).astype(np.int64)
+        texts = dict(zip(used.tolist(), names.take(pa.array(used)).to_pylist()))
+        yield record_batch({"lang": pa.array([lang_names[k[0]] for k in found], pa.string()),
+                            "phrase": pa.array([" ".join(texts[i] for i in k[1:]) for k in found], pa.string()),
                             "n": pa.array(found.values(), pa.int64())})
         return_memory()
 
