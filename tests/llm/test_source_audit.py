@@ -53,3 +53,15 @@ def test_report_is_that_of_plain_arithmetic(spark, monkeypatch):
 
 def test_no_rows_give_no_report(spark):
     assert source_audit.audit_sources(spark.createDataFrame([], "lang string, source string, text string")).collect() == []
+
+
+def test_terms_are_words_of_the_text_with_only_a_to_z_lowered(spark):
+    frame = spark.createDataFrame([("en", "s", "One TWO, 3x"), ("fr", None, "ÉTÉ Été ONE"), (None, "s", None)], "lang string, source string, text string")
+    found = source_audit.term_lists(frame, "lang", "source", "text").collect()
+    assert [tuple(r) for r in found] == [("en", "s", ["one", "two", "x"]), ("fr", "", ["ÉtÉ", "Été", "one"]), ("", "s", [])]
+
+
+def test_a_term_counts_only_where_its_own_language_has_it_often_enough(spark):
+    rows = [("en", "s1", "both often")] * 6 + [("en", "s2", "often")] * 6 + [("de", "s1", "both selten")] * 6 + [("de", "s2", "selten")] * 6
+    frame = spark.createDataFrame(rows, "lang string, source string, text string")
+    assert sorted(map(tuple, source_audit.audit_sources(frame).collect())) == expected(rows, 10, 10)

@@ -1,9 +1,10 @@
 """How the vocabulary of each source differs from the other sources of its language.
 
-Documents become exact sparse count vectors over their language's vocabulary, with Spark's CountVectorizer.
-Summed by source, they give each term's smoothed share in parts per billion, and a divergence
-(p - q)^2 / (p + q) between two shares of a term. Two kinds of result come of it: the distance between
-each two sources of a language, and the terms that a source uses most beyond the language's own share.
+Documents become exact sparse count vectors over one vocabulary, with Spark's CountVectorizer; of it, each
+language keeps the terms that enough of its own documents have. Summed by source, the vectors give each term's
+smoothed share in parts per billion, and a divergence (p - q)^2 / (p + q) between two shares of a term. Two
+kinds of result come of it: the distance between each two sources of a language, and the terms that a source
+uses most beyond the language's own share.
 
 Most sources lack most terms, so a pair is evaluated from three sparse parts: what each source would
 differ if the other had none of its terms, a correction for the terms that both have, and one constant
@@ -32,21 +33,18 @@ _SHARE = "1 + (1000000000 * (cast({count} AS decimal(18)) + 2)) div (cast(n AS d
 
 
 def term_lists(frame: DataFrame, lang_col: str, source_col: str, text_col: str) -> DataFrame:
-    """lang, source and terms of every row; each term begins with its language and a space.
-
-    With the language in front, one vocabulary holds those of all languages apart.
-    """
+    """lang, source and terms of every row."""
     lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col, text_col))
-    # One pass over the whole text costs less than a call for each term.
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = F.array_remove(F.split(lowered, _NO_TERM), "")
-    return frame.select(lang.alias("lang"), source.alias("source"), terms.alias("terms")) \
-        .withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(" "), t)))
+    # One pass over the whole text costs less than a call for each term. In plain ASCII, lower changes only A-Z and is faster.
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
+        .otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return frame.select(lang.alias("lang"), source.alias("source"), F.array_remove(F.split(lowered, _NO_TERM), "").alias("terms"))
 
 
 def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, source, term_no, count) of the kept terms that a source has, and their names (term_no, term)."""
+    """(lang, source, term_no, count, lang_count) of the kept terms that a source has, and their names (term_no, term)."""
     spark = documents.sparkSession
+    # A term that enough documents of one language have is in as many of all, so one vocabulary serves every language.
     # The vocabulary depends on the number of documents with a term, so each counts its terms once.
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents),
                             vocabSize=VOCABULARY_SIZE).fit(documents.select(F.array_distinct("terms").alias("terms")))
@@ -57,8 +55,12 @@ def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame,
     names = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("term_no", "term"))
     vectors = model.transform(documents).select("lang", "source", F.unwrap_udt("vector").alias("v"))
     counts = vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("t")) \
-        .groupBy("lang", "source", F.col("t.indices").alias("term_no")).agg(F.sum(F.col("t.values").cast("long")).alias("count"))
-    return counts, names
+        .groupBy("lang", "source", F.col("t.indices").alias("term_no")) \
+        .agg(F.sum(F.col("t.values").cast("long")).alias("count"), F.count("*").alias("n_documents"))
+    counts = written(counts, "term-counts")
+    of_lang = counts.groupBy("lang", "term_no").agg(F.sum("count").alias("lang_count"), F.sum("n_documents").alias("n_documents")) \
+        .where(F.col("n_documents") >= least_documents).drop("n_documents")
+    return written(counts.drop("n_documents").join(of_lang, ["lang", "term_no"]), "kept-term-counts"), names
 
 
 def divergence(p: str, q: str) -> Column:
@@ -142,8 +144,7 @@ def audit_sources(frame: DataFrame, lang_col: str = "lang", source_col: str = "s
     if every.isEmpty():
         return spark.createDataFrame([], "lang string, source string, part string, item string, value long, rank int")
     counts, names = count_terms(documents, least_documents)
-    counts = written(counts, "term-counts")
-    of_lang = written(counts.groupBy("lang", "term_no").agg(F.sum("count").alias("lang_count")), "lang-term-counts")
+    of_lang = written(counts.groupBy("lang", "term_no").agg(F.first("lang_count").alias("lang_count")), "lang-term-counts")
     sizes = of_lang.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_count").alias("lang_n"))
     numbered = Window.partitionBy("lang").orderBy("source")
     sources = written(
@@ -157,9 +158,9 @@ def audit_sources(frame: DataFrame, lang_col: str = "lang", source_col: str = "s
     pairs = compare_sources(sources, shares, n_groups)
 
     lang_share = F.expr(_SHARE.format(count="lang_count").replace("cast(n ", "cast(lang_n "))
-    terms = shares.join(of_lang, ["lang", "term_no"]).withColumn("q", lang_share).where("p > q") \
+    terms = shares.withColumn("q", lang_share).where("p > q") \
         .select("lang", "source", "term_no", divergence("p", "q").alias("value"))
-    named = terms.join(names, "term_no").select("lang", "source", F.expr("substring(term, length(lang) + 2)").alias("item"), "value")
+    named = terms.join(names, "term_no").select("lang", "source", F.col("term").alias("item"), "value")
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(best).alias("rank")).unionByName(
         named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms)
